@@ -23,12 +23,16 @@ def null_key(name: Column) -> Column:
     return F.concat(F.lit(NULL_KEY_PREFIX), name)
 
 
-def type_mismatch(name: Column, col_type: Column, fmt: Column, value: Column) -> Column:
-    """'... for <name> expected <type> got <value>'; temporal types also name their format."""
+def type_expected(name: Column, col_type: Column, fmt: Column) -> Column:
+    """'... for <name> expected <type>'; temporal types also name their format."""
     expected = F.when(col_type.isin("timestamp", "date"),
                       F.concat(col_type, F.lit(" "), F.coalesce(fmt, F.lit("")))).otherwise(col_type)
-    return F.concat(F.lit(TYPE_MISMATCH_PREFIX), name, F.lit(" expected "), expected,
-                    F.lit(" got "), value)
+    return F.concat(F.lit(TYPE_MISMATCH_PREFIX), name, F.lit(" expected "), expected)
+
+
+def type_mismatch(name: Column, col_type: Column, fmt: Column, value: Column) -> Column:
+    """'... for <name> expected <type> got <value>'."""
+    return F.concat(type_expected(name, col_type, fmt), F.lit(" got "), value)
 
 
 def unknown_type(col_type: Column, header: Column) -> Column:

@@ -85,7 +85,8 @@ def file_specs(headers: DataFrame, contract: DataFrame) -> DataFrame:
         F.col("cpos").cast("int").alias("cpos"), F.col("key_position").cast("int").alias("kpos"))
     cells = named.groupBy("file_uid").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
     nkeys = contract.groupBy("feed").agg(
-        F.coalesce(F.max("key_position"), F.lit(0)).cast("int").alias("nkeys"))
+        F.coalesce(F.max("key_position"), F.lit(0)).cast("int").alias("nkeys"),
+        F.max("position").cast("int").alias("ncols"))
     spec = headers.join(cells, "file_uid").join(nkeys, "feed")
 
     def key_cell(k):
@@ -96,4 +97,8 @@ def file_specs(headers: DataFrame, contract: DataFrame) -> DataFrame:
     key_cells = F.transform(F.sequence(F.lit(1), F.greatest(F.col("nkeys"), F.lit(1))), key_cell)
     payload_cells = F.filter("cells", lambda c: ~F.exists(
         "cells", lambda d: (d["out"] == c["out"]) & (d["pos0"] < c["pos0"])))
-    return spec.select("*", key_cells.alias("key_cells"), payload_cells.alias("payload_cells"))
+    # perm[k-1]: the first file position holding contract column k, or null if absent.
+    perm = F.transform(F.sequence(F.lit(1), F.col("ncols")), lambda k: F.array_min(
+        F.transform(F.filter("cells", lambda c: c["cpos"] == k), lambda c: c["pos0"])))
+    return spec.select("*", key_cells.alias("key_cells"), payload_cells.alias("payload_cells"),
+                       perm.alias("perm"))

@@ -26,23 +26,41 @@ def cell_value(cell: Column) -> Column:
     return F.get(F.col("fields"), cell["pos0"])
 
 
+def _failure(kind: Column, message: Column) -> Column:
+    return F.struct(kind.alias("kind"), message.alias("message"))
+
+
 def cell_failure(cell: Column, typed_formats: Iterable[tuple[str, str | None]]) -> Column:
+    """(kind, message) of a cell's failure, or null.  ``kind`` is the message without the
+    trailing ' got <value>' of a type mismatch."""
     value = cell_value(cell)
-    return (F.when(~cell["known"], messages.unknown_column(cell["name"]))
-            .when(value.isNull(), F.when(cell["pk"], messages.null_key(cell["name"])))
+    unknown = messages.unknown_column(cell["name"])
+    null_key = messages.null_key(cell["name"])
+    expected = messages.type_expected(cell["name"], cell["typ"], cell["fmt"])
+    return (F.when(~cell["known"], _failure(unknown, unknown))
+            .when(value.isNull(), F.when(cell["pk"], _failure(null_key, null_key)))
             .when(~checks.accepts_any(value, cell["typ"], cell["fmt"], typed_formats),
-                  messages.type_mismatch(cell["name"], cell["typ"], cell["fmt"], value)))
+                  _failure(expected, F.concat(expected, F.lit(" got "), value))))
 
 
-def record_reason(typed_formats: Iterable[tuple[str, str | None]]) -> Column:
-    """First failure of a record (columns ``fields``, ``cells``, ``width``, ``contract_width``)."""
+def record_failure(typed_formats: Iterable[tuple[str, str | None]]) -> Column:
+    """First failure (kind, message) of a record, or null.
+
+    Needs columns ``fields``, ``cells``, ``width`` and ``contract_width``.
+    """
     formats = list(typed_formats)
     failures = F.filter(F.transform("cells", lambda c: cell_failure(c, formats)),
                         lambda m: m.isNotNull())
-    return (F.when(F.col("width") != F.col("contract_width"), F.lit(messages.WIDTH_MISMATCH))
+    width = F.lit(messages.WIDTH_MISMATCH)
+    return (F.when(F.col("width") != F.col("contract_width"), _failure(width, width))
             .otherwise(F.get(failures, 0)))
 
 
+def record_reason(typed_formats: Iterable[tuple[str, str | None]]) -> Column:
+    """First failure message of a record, or null."""
+    return record_failure(typed_formats)["message"]
+
+
 def record_key(typed_formats: Iterable[tuple[str, str | None]], for_key: bool = True) -> Column:
     """The record's key values, cast and written back as text, in contract key order.
 

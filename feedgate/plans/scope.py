@@ -59,9 +59,11 @@ class FeedScope:
     @cached_property
     def ready(self) -> DataFrame:
         """Ready batches of every feed (read_order per feed)."""
-        if self.batches_override is not None:
-            return self.batches_override
-        return ready_batches(self.tables.deliveries, self.feeds, self.cutoff)
+        ready = (self.batches_override if self.batches_override is not None
+                 else ready_batches(self.tables.deliveries, self.feeds, self.cutoff))
+        if "load_order" not in ready.columns:
+            ready = ready.withColumn("load_order", F.col("read_order"))
+        return ready
 
     @cached_property
     def usable_ready(self) -> DataFrame:
@@ -88,16 +90,19 @@ class FeedScope:
     def records(self) -> DataFrame:
         """Records with their file's spec, validation reason and typed key."""
         spec_cols = ["file_uid", "feed", "upsert", "batch_uid", "batch_id", "dir_name",
-                     "read_order", "delivered_at", "file_name", "width", "contract_width",
-                     "cells", "key_cells", "payload_cells"]
+                     "read_order", "load_order", "delivered_at", "file_name", "width", "contract_width",
+                     "cells", "key_cells", "payload_cells", "perm"]
         recs = self.tables.records.select("file_uid", "line_no", "fields")
         joined = recs.join(self.specs.select(*spec_cols), "file_uid")
         tf = self.typed_formats
-        return joined.select("*", validate_ops.record_reason(tf).alias("reason"),
-                             validate_ops.record_key(tf).alias("key"))
-
-    def classified(self, order: str = "read_order", records: DataFrame | None = None) -> DataFrame:
-        return classify_ops.classify(records if records is not None else self.records, order)
+        checked = joined.select("*", validate_ops.record_failure(tf).alias("failure"),
+                                validate_ops.record_key(tf).alias("key"))
+        return checked.select("*", F.col("failure.message").alias("reason"),
+                              F.col("failure.kind").alias("reason_kind")).drop("failure")
+
+    def classified(self, order: str = "load_order") -> DataFrame:
+        """Records with outcomes, batches loading in ``order`` (read order by default)."""
+        return classify_ops.classify(self.records, order)
 
     # -- lineage -----------------------------------------------------------------------------
     @property
