@@ -94,62 +94,67 @@ def matches(value: Column, fmt: str) -> Column:
     return value.rlike(lenient_pattern(fmt).regex)
 
 
-def _days_from_civil(y: Column, m: Column, d: Column) -> Column:
-    """Days since 1970-01-01 of a proleptic Gregorian date (m in 1..12), in bigint math."""
-    y2 = y - F.when(m <= 2, 1).otherwise(0)
-    era = F.floor(y2 / 400)
-    yoe = y2 - era * 400
-    mp = F.pmod(m + 9, 12)
-    doy = F.floor((mp * 153 + 2) / 5) + d - 1
-    doe = yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100) + doy
-    return era * 146097 + doe - 719468
-
-
-def zone_offset_minutes(zone: Column) -> Column:
-    """Offset east of UTC in minutes for a zone text accepted by the lenient pattern."""
-    numeric = F.regexp_extract(zone, r"\A([+-])([0-9]{2})([0-9]{2})\z", 0) != ""
-    sign = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
-    gmt_sign = F.when(F.substring(zone, 4, 1) == "-", -1).otherwise(1)
-    gmt_h = F.regexp_extract(zone, r"\A(?:GMT|UTC)[+-]([0-9]{1,2}):([0-9]{2})", 1)
-    gmt_m = F.regexp_extract(zone, r"\A(?:GMT|UTC)[+-]([0-9]{1,2}):([0-9]{2})", 2)
-    expr = F.when(numeric, sign * (F.substring(zone, 2, 2).cast("int") * 60
-                                   + F.substring(zone, 4, 2).cast("int")))
-    expr = expr.when(zone.startswith("GMT") | zone.startswith("UTC"),
-                     F.when(gmt_h == "", F.lit(0)).otherwise(
-                         gmt_sign * (gmt_h.cast("int") * 60 + gmt_m.cast("int"))))
-    for name, minutes in ZONE_OFFSETS_MINUTES.items():
-        expr = expr.when(zone == name, F.lit(minutes))
-    return expr
-
-
-def parse_lenient(value: Column, fmt: str) -> Column:
-    """The instant a lenient parse of ``value`` under ``fmt`` gives, or null if it fails.
+def _days_from_civil_sql(y: str, m: str, d: str) -> str:
+    """SQL for days since 1970-01-01 of a proleptic Gregorian date (m in 1..12)."""
+    y2 = f"({y} - CASE WHEN {m} <= 2 THEN 1 ELSE 0 END)"
+    era = f"floor({y2} / 400)"
+    yoe = f"({y2} - {era} * 400)"
+    doy = f"(floor((pmod({m} + 9, 12) * 153 + 2) / 5) + {d} - 1)"
+    doe = f"({yoe} * 365 + floor({yoe} / 4) - floor({yoe} / 100) + {doy})"
+    return f"({era} * 146097 + {doe} - 719468)"
+
+
+def _zone_minutes_sql(zone: str) -> str:
+    gmt = r"\A(?:GMT|UTC)([+-])([0-9]{1,2}):([0-9]{2})"
+    cases = " ".join(f"WHEN {zone} = '{name}' THEN {minutes}"
+                     for name, minutes in ZONE_OFFSETS_MINUTES.items())
+    return (rf"(CASE WHEN {zone} RLIKE r'\A[+-][0-9]{{4}}\z' THEN "
+            f"(CASE WHEN substring({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+            f"(cast(substring({zone}, 2, 2) AS INT) * 60 + cast(substring({zone}, 4, 2) AS INT)) "
+            f"WHEN {zone} RLIKE r'{gmt}' THEN "
+            f"(CASE WHEN regexp_extract({zone}, r'{gmt}', 1) = '-' THEN -1 ELSE 1 END) * "
+            f"(cast(regexp_extract({zone}, r'{gmt}', 2) AS INT) * 60 + "
+            f"cast(regexp_extract({zone}, r'{gmt}', 3) AS INT)) "
+            f"WHEN {zone} IN ('GMT', 'UTC') THEN 0 {cases} END)")
+
+
+def parse_lenient_sql(value: str, fmt: str) -> str:
+    """SQL for the instant a lenient parse of ``value`` (a SQL expression) gives, or null.
 
     Starts at 1 January 00:00 of year y (1970 without y), then adds M-1 months, d-1 days,
     H hours, m minutes, s seconds and S milliseconds, each field read as a whole number,
     and finally subtracts the zone offset (UTC without a zone field).
     """
     pat = lenient_pattern(fmt)
+    regex = pat.regex.replace("'", "\\'")
 
-    def field(letter: str, default: int) -> Column:
+    def field(letter: str, default: int) -> str:
         if letter not in pat.groups:
-            return F.lit(default).cast("bigint")
-        text = F.regexp_extract(value, pat.regex, pat.groups[letter])
-        return text.try_cast("bigint")
+            return f"CAST({default} AS BIGINT)"
+        return f"try_cast(regexp_extract({value}, r'{regex}', {pat.groups[letter]}) AS BIGINT)"
 
     y, mo, d = field("y", 1970), field("M", 1), field("d", 1)
     hh, mi, ss, ms = field("H", 0), field("m", 0), field("s", 0), field("S", 0)
-    months = mo - 1
-    year = y + F.floor(months / 12)
-    month = F.pmod(months, 12) + 1
-    days = _days_from_civil(year, month, F.lit(1)) + (d - 1)
-    seconds = F.try_add(F.try_multiply(days, F.lit(86400)),
-                        F.try_add(F.try_add(F.try_multiply(hh, F.lit(3600)),
-                                            F.try_multiply(mi, F.lit(60))), ss))
-    millis = F.try_add(F.try_multiply(seconds, F.lit(1000)), ms)
+    year = f"({y} + floor(({mo} - 1) / 12))"
+    month = f"(pmod({mo} - 1, 12) + 1)"
+    days = f"({_days_from_civil_sql(year, month, '1')} + ({d} - 1))"
+    seconds = (f"try_add(try_multiply({days}, 86400), try_add(try_add(try_multiply({hh}, 3600), "
+               f"try_multiply({mi}, 60)), {ss}))")
+    millis = f"try_add(try_multiply({seconds}, 1000), {ms})"
     zone_letter = next((c for c in ZONE_FIELDS if c in pat.groups), None)
     if zone_letter is not None:
-        zone = F.regexp_extract(value, pat.regex, pat.groups[zone_letter])
-        millis = F.try_subtract(millis, zone_offset_minutes(zone).cast("bigint") * 60000)
-    ok = value.rlike(pat.regex)
-    return F.when(ok, F.timestamp_millis(millis))
+        zone = f"regexp_extract({value}, r'{regex}', {pat.groups[zone_letter]})"
+        millis = f"try_subtract({millis}, CAST({_zone_minutes_sql(zone)} AS BIGINT) * 60000)"
+    return f"(CASE WHEN {value} RLIKE r'{regex}' THEN timestamp_millis({millis}) END)"
+
+
+def parse_any_sql(value: str, fmt: str, formats) -> str:
+    """SQL for a lenient parse when the format varies per row: one branch per format."""
+    branches = " ".join(f"WHEN {fmt} = '{f}' THEN {parse_lenient_sql(value, f)}"
+                        for f in sorted(set(formats)))
+    return f"(CASE {branches} END)" if branches else "CAST(NULL AS TIMESTAMP)"
+
+
+def parse_lenient(value_column: str, fmt: str) -> Column:
+    """Column form of :func:`parse_lenient_sql` over a named column."""
+    return F.expr(parse_lenient_sql(f"`{value_column}`", fmt))

@@ -29,15 +29,23 @@ def _record_order() -> Column:
     return F.struct("file_name", "line_no", "file_uid")
 
 
-def classify(records: DataFrame, order: str = "read_order") -> DataFrame:
+def classify(records: DataFrame, order: str = "read_order",
+             prior_keys: DataFrame | None = None) -> DataFrame:
     """Add ``outcome``, ``outcome_reason``, survivor and stored-row columns.
 
     ``records`` needs feed, upsert, file_uid, file_name, line_no, reason, key and the load
-    order column ``order`` (one value per batch of a feed).
+    order column ``order`` (one value per batch of a feed, starting at 1).  ``prior_keys``
+    (feed, key) are keys already stored before the first batch.
     """
     df = records.withColumn("valid", F.col("reason").isNull())
     firsts = (df.filter("valid").groupBy("feed", "key", order)
               .agg(F.min(_record_order()).alias("first")))
+    if prior_keys is not None:
+        first_type = firsts.schema["first"].dataType
+        order_type = firsts.schema[order].dataType
+        firsts = firsts.unionByName(prior_keys.select(
+            "feed", "key", F.lit(0).cast(order_type).alias(order),
+            F.lit(None).cast(first_type).alias("first")))
     by_key = Window.partitionBy("feed", "key")
     firsts = firsts.select(
         "feed", F.col("key").alias("jkey"), order, "first",

@@ -47,10 +47,6 @@ def boolean_cells(records: DataFrame) -> DataFrame:
                         checks.to_boolean(F.col("c.value")).alias("value"))
 
 
-def parse_any(value: Column, fmt: Column, formats: Iterable[str]) -> Column:
-    """Lenient parse when the format varies per cell: one literal branch per format."""
-    expr = None
-    for f in sorted(set(formats)):
-        branch = temporal.parse_lenient(value, f)
-        expr = F.when(fmt == f, branch) if expr is None else expr.when(fmt == f, branch)
-    return expr if expr is not None else F.lit(None).cast("timestamp")
+def parse_any(value_column: str, fmt_column: str, formats: Iterable[str]) -> Column:
+    """Lenient parse of a named column when the format varies per row."""
+    return F.expr(temporal.parse_any_sql(f"`{value_column}`", f"`{fmt_column}`", formats))

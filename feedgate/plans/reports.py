@@ -183,7 +183,7 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     fmts = [f for t, f in tf if t in checks.TEMPORAL_TYPES and f]
     return cells.filter("accepted").select(
         "file_uid", "line_no", "name",
-        conform.parse_any(F.col("value"), F.col("fmt"), fmts).alias("value"))
+        conform.parse_any("value", "fmt", fmts).alias("value"))
 
 
 def output_layout(spark: SparkSession, tables_dir: str) -> DataFrame:

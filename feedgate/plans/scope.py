@@ -37,7 +37,10 @@ class FeedScope:
     # -- contracts -------------------------------------------------------------------
     @cached_property
     def contract(self) -> DataFrame:
-        return catalog_src.contract_table(self.tables.catalog)
+        """The resolved contract, collected once: it is fixed-size configuration, so later
+        plans see it as a small local relation instead of re-deriving it."""
+        df = catalog_src.contract_table(self.tables.catalog)
+        return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
     @cached_property
     def findings(self) -> DataFrame:
@@ -83,7 +86,8 @@ class FeedScope:
     def specs(self) -> DataFrame:
         spec = header_ops.file_specs(self.usable_headers, self.usable_contract)
         upsert = self.usable_contract.select("feed", "upsert").distinct()
-        return spec.join(upsert, "feed")
+        # File-level (about a thousandth of the records); several branches reuse it.
+        return spec.join(upsert, "feed").persist()
 
     # -- records -------------------------------------------------------------------------
     @cached_property
