@@ -26,8 +26,10 @@ def cell_value(cell: Column) -> Column:
     return F.get(F.col("fields"), cell["pos0"])
 
 
-def _failure(kind: Column, message: Column) -> Column:
-    return F.struct(kind.alias("kind"), message.alias("message"))
+def _failure(kind: Column, message: Column, name: Column | None = None) -> Column:
+    if name is None:
+        name = F.lit(None).cast("string")
+    return F.struct(kind.alias("kind"), message.alias("message"), name.alias("name"))
 
 
 def cell_failure(cell: Column, typed_formats: Iterable[tuple[str, str | None]]) -> Column:
@@ -37,10 +39,11 @@ def cell_failure(cell: Column, typed_formats: Iterable[tuple[str, str | None]])
     unknown = messages.unknown_column(cell["name"])
     null_key = messages.null_key(cell["name"])
     expected = messages.type_expected(cell["name"], cell["typ"], cell["fmt"])
-    return (F.when(~cell["known"], _failure(unknown, unknown))
-            .when(value.isNull(), F.when(cell["pk"], _failure(null_key, null_key)))
+    name = cell["name"]
+    return (F.when(~cell["known"], _failure(unknown, unknown, name))
+            .when(value.isNull(), F.when(cell["pk"], _failure(null_key, null_key, name)))
             .when(~checks.accepts_any(value, cell["typ"], cell["fmt"], typed_formats),
-                  _failure(expected, F.concat(expected, F.lit(" got "), value))))
+                  _failure(expected, F.concat(expected, F.lit(" got "), value), name)))
 
 
 def record_failure(typed_formats: Iterable[tuple[str, str | None]]) -> Column:

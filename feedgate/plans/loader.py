@@ -169,8 +169,13 @@ class Loader:
         self.halt_after: str | None = None  # stop a run after a step, to exercise restarts
 
     # -- pending batches ---------------------------------------------------------------
-    def pending(self, feeds: list[str] | None, cutoff: str | None, ledger: DataFrame) -> DataFrame:
-        ready = ready_batches(self.tables.deliveries, feeds, cutoff).drop("read_order")
+    def pending(self, feeds: list[str] | None, cutoff: str | None, ledger: DataFrame,
+                batches: DataFrame | None = None,
+                order_by: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+        if batches is not None:
+            ready = batches.select("batch_uid", "feed", "dir_name", "batch_id", "delivered_at")
+        else:
+            ready = ready_batches(self.tables.deliveries, feeds, cutoff).drop("read_order")
         latest = latest_states(ledger)
         done = latest.filter(F.col("state").isin("processed", "failed")).select("batch_uid")
         reset = latest.filter(F.col("state") == "reset").select("batch_uid")
@@ -180,18 +185,23 @@ class Loader:
             resets = resets.filter(F.col("feed").isin(*feeds))
         resets = resets.select("batch_uid", "feed", "dir_name", "batch_id", "delivered_at")
         cand = ready.join(done, "batch_uid", "left_anti").unionByName(resets).dropDuplicates(["batch_uid"])
-        order = Window.partitionBy("feed").orderBy("batch_id", "batch_uid")
+        order = Window.partitionBy("feed").orderBy(*order_by, "batch_uid")
         return cand.select("*", F.row_number().over(order).cast("int").alias("read_order"))
 
     # -- one run -----------------------------------------------------------------------
-    def run(self, feeds: list[str] | None = None, cutoff: str | None = None) -> DataFrame:
-        """Load pending batches; return this run's ledger rows."""
+    def run(self, feeds: list[str] | None = None, cutoff: str | None = None,
+            batches: DataFrame | None = None, order_by: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+        """Load pending batches; return this run's ledger rows.
+
+        ``batches`` (batch_uid, feed, dir_name, batch_id, delivered_at) replaces the ready
+        batches of the deliveries; ``order_by`` sets the load order within each feed.
+        """
         scope = FeedScope(self.tables, cutoff=cutoff)
         catalog = scope.catalog  # contract checks happen here, before any data is read
         listed = feeds if feeds is not None else catalog.feed_order
         ledger = read_ledger(self.spark, self.target)
         run_seq = (ledger.agg(F.max("run_seq")).first()[0] or 0) + 1
-        pending = self.pending(listed, cutoff, ledger)
+        pending = self.pending(listed, cutoff, ledger, batches, order_by)
         summary = {r["feed"]: (r["n"], r["first"]) for r in pending.groupBy("feed").agg(
             F.count(F.lit(1)).alias("n"),
             F.min_by(F.struct("batch_uid", "batch_id", "dir_name"), "read_order").alias("first")
@@ -267,7 +277,7 @@ class Loader:
         lineage = scope.lineage()
         out = classified.select(
             "feed", "batch_uid", "batch_id", "file_uid", "line_no", "file_name", "key",
-            "outcome", "outcome_reason", "stored", "load_order", "valid",
+            "outcome", "outcome_reason", "stored", "load_order", "valid", "failed_name",
             F.lit(self.run_seq).cast("bigint").alias("staged_seq"),
             process_month(F.col("batch_id")).alias("process_month"),
             lineage.alias("ingestionheader"),

@@ -102,7 +102,8 @@ class FeedScope:
         checked = joined.select("*", validate_ops.record_failure(tf).alias("failure"),
                                 validate_ops.record_key(tf).alias("key"))
         return checked.select("*", F.col("failure.message").alias("reason"),
-                              F.col("failure.kind").alias("reason_kind")).drop("failure")
+                              F.col("failure.kind").alias("reason_kind"),
+                              F.col("failure.name").alias("failed_name")).drop("failure")
 
     def classified(self, order: str = "load_order") -> DataFrame:
         """Records with outcomes, batches loading in ``order`` (read order by default)."""

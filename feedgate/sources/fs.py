@@ -72,6 +72,14 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    stream = _fs(spark, path).create(_path(spark, path), True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs = _fs(spark, path)
     stream = fs.open(_path(spark, path))
