@@ -265,6 +265,8 @@ class Loader:
     def _stage(self, base: FeedScope, contract: FeedContract, batches: DataFrame,
                staged_dir: str, load_time: int) -> None:
         scope = FeedScope(self.tables, batches_override=batches, load_time=load_time)
+        # The contract was resolved once for the run; reuse it instead of re-deriving it.
+        scope.__dict__["contract"] = base.contract
         scope.__dict__["catalog"] = base.catalog
         recs = scope.records
         prior = read_stored(self.spark, self.target, contract)
