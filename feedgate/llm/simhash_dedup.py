@@ -67,14 +67,14 @@ def _masks(distance: int, blocks: int) -> list[int]:
 
 def _spanning(members: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect the members wherever chains of close pairs do."""
-    left = members
+    left = members.view(np.uint64)  # a signed difference would lose its top bit
     while left.size > 1:
         queue, left = [left[0]], left[1:]
         while queue and left.size:
             at = queue.pop()
             close = np.bitwise_count(left ^ at) <= distance
             for other in (near := left[close]):
-                yield int(at), int(other)
+                yield int(at.view(np.int64)), int(other.view(np.int64))
             queue.extend(near)
             left = left[~close]
 
