@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable
 
@@ -47,16 +48,16 @@ class ToxicityModel:
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         self.dictionaries = toxic, ordinary
-        self.evidence: dict[tuple[int, int], float] = {}
+        self.evidence: dict[int, float] = {}
         self.threshold = 0.0
-        self._measured: dict[str, tuple[int, int]] = {}
+        self._measured: dict[str, int] = {}
         self._compressors: list[zstandard.ZstdCompressor] = []
 
     def __getstate__(self) -> dict[str, object]:
         return self.__dict__ | {"_measured": {}, "_compressors": []}
 
-    def lengths(self, window: str) -> tuple[int, int]:
-        """The compressed lengths of a window with the toxic and the ordinary dictionary."""
+    def lengths(self, window: str) -> int:
+        """The compressed lengths of a window with both dictionaries, as one number."""
         known = self._measured.get(window)
         if known is None:
             if not self._compressors:
@@ -65,7 +66,7 @@ class ToxicityModel:
                 self._measured.clear()
             data = _encoded(window)
             toxic, ordinary = self._compressors
-            known = self._measured[window] = len(toxic.compress(data)), len(ordinary.compress(data))
+            known = self._measured[window] = len(toxic.compress(data)) << 12 | len(ordinary.compress(data))
         return known
 
     def strongest(self, text: str) -> float:
@@ -86,12 +87,17 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _usage(texts: Iterable[str]) -> Counter[str]:
-    """In how many different contexts (by preceding word) each word stands; copies add none."""
+    """In how many texts each word stands."""
+    return Counter(word for text in texts for word in set(WORD.findall(text.lower())) if len(word) <= WINDOW_CHARS)
+
+
+def _contexts(texts: Iterable[str]) -> Counter[str]:
+    """After how many different words each word stands; copies of a text add none."""
     pairs: set[tuple[str, str]] = set()
     for text in texts:
         words = WORD.findall(text.lower())
         pairs.update(zip(["", *words], words))
-    return Counter(word for _, word in pairs if len(word) <= WINDOW_CHARS)
+    return Counter(word for _, word in pairs)
 
 
 def _dictionary(words: list[str], size: int) -> bytes:
@@ -104,7 +110,7 @@ def fit(texts: list[str], labels: list[int], toxic_bytes: int = 16384, ordinary_
     """Train both dictionaries, then calibrate pairs of lengths and the threshold."""
     toxic = [text for text, label in zip(texts, labels) if label]
     ordinary = [text for text, label in zip(texts, labels) if not label]
-    of_toxic, of_ordinary = _usage(toxic), _usage(ordinary)
+    of_toxic, of_ordinary = _usage(toxic) & _contexts(toxic), _usage(ordinary)
 
     def odds(word: str) -> float:
         return math.log((of_toxic[word] + .5) / (len(toxic) + 1)
@@ -118,7 +124,7 @@ def fit(texts: list[str], labels: list[int], toxic_bytes: int = 16384, ordinary_
     model = ToxicityModel(_dictionary(by_count(telling), toxic_bytes),
                           _dictionary(by_count(of_ordinary)[:20_000], ordinary_bytes))
 
-    found = [{model.lengths(window) for window in _windows(text)} for text in texts]
+    found = [array("i", {model.lengths(window) for window in _windows(text)}) for text in texts]
     seen = Counter(pair for pairs, label in zip(found, labels) if label for pair in pairs)
     usual = Counter(pair for pairs, label in zip(found, labels) if not label for pair in pairs)
     model.evidence = {pair: math.log((seen[pair] + .1) / (len(toxic) + 1)
@@ -142,7 +148,7 @@ def _best_threshold(values: list[float], labels: list[int]) -> float:
 
 
 def train_toxicity_model(examples: DataFrame, text: str = "text", label: str = "toxic",
-                         key: str = "doc_id", max_rows: int = 12_000) -> ToxicityModel:
+                         key: str = "doc_id", max_rows: int = 8_000) -> ToxicityModel:
     """Fit a model on at most about ``max_rows`` labelled texts, chosen by a hash of their key.
 
     Rows without text or label are left out.  With no toxic example every text scores low.
