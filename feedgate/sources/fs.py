@@ -31,6 +31,7 @@ class Entry:
     name: str
     is_dir: bool
     length: int
+    modified: int  # milliseconds since 1970
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -48,7 +49,8 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     out = []
     for status in _fs(spark, path).listStatus(_path(spark, path)):
         p = status.getPath()
-        out.append(Entry(p.toString(), p.getName(), bool(status.isDirectory()), int(status.getLen())))
+        out.append(Entry(p.toString(), p.getName(), bool(status.isDirectory()), int(status.getLen()),
+                         int(status.getModificationTime())))
     return out
 
 
@@ -59,7 +61,8 @@ def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     out = []
     for status in statuses:
         p = status.getPath()
-        out.append(Entry(p.toString(), p.getName(), bool(status.isDirectory()), int(status.getLen())))
+        out.append(Entry(p.toString(), p.getName(), bool(status.isDirectory()), int(status.getLen()),
+                         int(status.getModificationTime())))
     return out
 
 
