@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 NUMERIC_FIELDS = "yMdHmsS"
 ZONE_FIELDS = "zZ"
 
+# SQL timestamps run from the year 1 to the year 9999.
+EARLIEST_MILLIS, LATEST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
 # Zone abbreviations the loader knows, as offsets from UTC in minutes.
 ZONE_OFFSETS_MINUTES = {
     "EST": -300, "EDT": -240,
@@ -123,7 +126,8 @@ def parse_lenient_sql(value: str, fmt: str) -> str:
 
     Starts at 1 January 00:00 of year y (1970 without y), then adds M-1 months, d-1 days,
     H hours, m minutes, s seconds and S milliseconds, each field read as a whole number,
-    and finally subtracts the zone offset (UTC without a zone field).
+    and finally subtracts the zone offset (UTC without a zone field).  An instant outside the
+    years 1 to 9999 is null.
     """
     pat = lenient_pattern(fmt)
     regex = pat.regex.replace("'", "\\'")
@@ -131,7 +135,8 @@ def parse_lenient_sql(value: str, fmt: str) -> str:
     def field(letter: str, default: int) -> str:
         if letter not in pat.groups:
             return f"CAST({default} AS BIGINT)"
-        return f"try_cast(regexp_extract({value}, r'{regex}', {pat.groups[letter]}) AS BIGINT)"
+        # Fields of more than 12 digits lie outside any timestamp and become null.
+        return f"CAST(try_cast(regexp_extract({value}, r'{regex}', {pat.groups[letter]}) AS DECIMAL(12, 0)) AS BIGINT)"
 
     y, mo, d = field("y", 1970), field("M", 1), field("d", 1)
     hh, mi, ss, ms = field("H", 0), field("m", 0), field("s", 0), field("S", 0)
@@ -145,7 +150,8 @@ def parse_lenient_sql(value: str, fmt: str) -> str:
     if zone_letter is not None:
         zone = f"regexp_extract({value}, r'{regex}', {pat.groups[zone_letter]})"
         millis = f"try_subtract({millis}, CAST({_zone_minutes_sql(zone)} AS BIGINT) * 60000)"
-    return f"(CASE WHEN {value} RLIKE r'{regex}' THEN timestamp_millis({millis}) END)"
+    within = f"get(filter(array({millis}), x -> x BETWEEN {EARLIEST_MILLIS} AND {LATEST_MILLIS}), 0)"
+    return f"(CASE WHEN {value} RLIKE r'{regex}' THEN timestamp_millis({within}) END)"
 
 
 def parse_any_sql(value: str, fmt: str, formats) -> str:

@@ -5,22 +5,27 @@ For each listed feed in turn, all of its pending batches load in one set-based p
 1. contracts are checked before any data is read; a feed with a finding fails its first
    pending batch and stops the run, leaving later batches and feeds untouched;
 2. records are validated and classified against the keys already stored;
-3. the classified frame is **staged** (a written table under the run's staging folder),
-   which cuts lineage and makes a restart reuse exactly the same classification;
+3. the classified frame is **staged** with its set of batches (written tables in a staging
+   folder of its own), which cuts lineage; a restart first finishes this load as it was
+   staged, and only then takes up batches that have become ready since;
 4. rejects are published to the shared quarantine and accepted rows to the feed's
    month-partitioned ORC table: insert-only feeds append files, upsert feeds rewrite only
    the months that gain or lose rows, from staged contents;
 5. the ledger is written last, so a batch counts as loaded only once all its outputs are.
 
-Publishing moves staged files into place under names derived from the staged batch set,
+Publishing moves staged files into place under names derived from the staging folder,
 skipping names already present, so a rerun after a stop at any point publishes every
 row exactly once.
+
+If classifying a feed's batches breaks, they are loaded one by one.  The batch that breaks
+again has published nothing; it is recorded as failed, and the run stops.
 """
 
 from __future__ import annotations
 
-import hashlib
 import time
+import uuid
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -213,17 +218,15 @@ class Loader:
             if n == 0:
                 continue
             if feed not in catalog.usable:
-                row = (feed, first["batch_uid"], first["batch_id"], first["dir_name"], "failed",
-                       run_seq, 0, 0, 0, 0, 0, 0)
-                failed = self.spark.createDataFrame([row], LEDGER_SCHEMA)
-                failed.coalesce(1).write.mode("append").parquet(self.target.ledger)
-                self._mark(failed, "_ERROR")
-                written.append(failed)
+                written.append(self._record_failure((feed, *first), run_seq))
                 break
             self.run_seq = run_seq
-            rows = self._load_feed(scope, catalog.contracts[feed],
-                                   pending.filter(F.col("feed") == feed), run_seq, load_time)
-            written.append(rows)
+            rows, broken = self._load_feed(scope, catalog.contracts[feed],
+                                           pending.filter(F.col("feed") == feed), run_seq, load_time)
+            written.extend(rows)
+            if broken is not None:
+                written.append(self._record_failure(broken, run_seq))
+                break
         if not written:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         out = written[0]
@@ -231,24 +234,57 @@ class Loader:
             out = out.unionByName(w)
         return out
 
-    # -- one feed ----------------------------------------------------------------------
-    def _stage_tag(self, batches: DataFrame) -> str:
-        """A name for the pending batch set, from an order-free aggregate of its ids."""
-        n, h = batches.agg(F.count(F.lit(1)), F.sum(F.xxhash64("batch_uid") % (1 << 40))).first()
-        return hashlib.sha1(f"{n}:{h}".encode()).hexdigest()[:16]
+    def _record_failure(self, batch: tuple[str, int, str, str], run_seq: int) -> DataFrame:
+        """Ledger row and folder marker of a failed batch: (feed, batch_uid, batch_id, dir_name)."""
+        failed = self.spark.createDataFrame([(*batch, "failed", run_seq, 0, 0, 0, 0, 0, 0)], LEDGER_SCHEMA)
+        failed.coalesce(1).write.mode("append").parquet(self.target.ledger)
+        self._mark(failed, "_ERROR")
+        return failed
 
-    def _load_feed(self, base: FeedScope, contract: FeedContract, batches: DataFrame,
-                   run_seq: int, load_time: int) -> DataFrame:
+    # -- one feed ----------------------------------------------------------------------
+    def _load_feed(self, base: FeedScope, contract: FeedContract, batches: DataFrame, run_seq: int,
+                   load_time: int) -> tuple[list[DataFrame], tuple[str, int, str, str] | None]:
+        """The ledger rows of the feed's loads, and the batch at which they broke, if any."""
+        rows = []
+        for folder in self._open_loads(contract.feed):
+            finished = self.spark.read.parquet(f"{folder}/batches")
+            rows.append(self._publish(contract, folder, run_seq))
+            batches = batches.join(finished.select("batch_uid"), "batch_uid", "left_anti")
+        if batches.isEmpty():
+            return rows, None
+        try:
+            folder = self._stage(base, contract, batches, load_time)
+        except Exception as error:
+            if isinstance(error, LoadInterrupted):
+                raise
+            single = batches.orderBy("read_order").select("feed", "batch_uid", "batch_id", "dir_name").collect()
+            for batch in single:
+                try:
+                    folder = self._stage(base, contract, batches.filter(F.col("batch_uid") == batch["batch_uid"]),
+                                         load_time)
+                except Exception as cause:
+                    warnings.warn(f"{batch['feed']}/{batch['dir_name']} failed to load: {cause}", stacklevel=2)
+                    return rows, tuple(batch)
+                rows.append(self._publish(contract, folder, run_seq))
+            return rows, None
+        return [*rows, self._publish(contract, folder, run_seq)], None
+
+    def _open_loads(self, feed: str) -> list[str]:
+        """Staging folders of loads that were staged whole but not recorded as finished."""
+        folders = [entry.path for entry in fs.list_dir(self.spark, f"{self.target.staging}/{feed}")]
+        return [path for path in sorted(folders) if fs.exists(self.spark, f"{path}/classified/_SUCCESS")
+                and not fs.exists(self.spark, f"{path}/_FINISHED")]
+
+    def _publish(self, contract: FeedContract, staged_dir: str, run_seq: int) -> DataFrame:
+        """Publish a staged load to the quarantine, the table and, last, the ledger."""
         spark, target = self.spark, self.target
-        tag = self._stage_tag(batches)
-        staged_dir = f"{target.staging}/{contract.feed}/{tag}"
-        if not fs.exists(spark, f"{staged_dir}/classified/_SUCCESS"):
-            self._stage(base, contract, batches, staged_dir, load_time)
-        self._halt("staged")
+        name = staged_dir.rsplit("/", 1)[1]
+        batches = spark.read.parquet(f"{staged_dir}/batches")
         staged = spark.read.parquet(f"{staged_dir}/classified")
-        self._publish_quarantine(staged, staged_dir, f"{contract.feed}-{tag}")
+        self._halt("staged")
+        self._publish_quarantine(staged, staged_dir, f"{contract.feed}-{name}")
         self._halt("quarantine")
-        self._publish_table(contract, staged, staged_dir, tag)
+        self._publish_table(contract, staged, staged_dir, name)
         self._halt("table")
         counts = staged.groupBy("batch_uid").agg(
             F.count(F.lit(1)).alias("raw_rows"),
@@ -258,12 +294,20 @@ class Loader:
             "feed", F.col("batch_uid").cast("bigint"), "batch_id", "dir_name",
             F.lit("processed").alias("state"), F.lit(run_seq).cast("bigint").alias("run_seq"),
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS])
-        rows.coalesce(1).write.mode("append").parquet(target.ledger)
+        # A load that stopped after its ledger rows only lacks the marks that follow.
+        recorded = read_ledger(spark, target).where(F.col("run_seq") >= int(name.split("-")[0]))
+        if recorded.join(batches.select("batch_uid"), "batch_uid", "left_semi").isEmpty():
+            rows.coalesce(1).write.mode("append").parquet(target.ledger)
+        self._halt("ledger")
         self._mark(rows, "_PROCESSED")
+        fs.write_text(spark, f"{staged_dir}/_FINISHED", "", overwrite=True)
         return rows
 
-    def _stage(self, base: FeedScope, contract: FeedContract, batches: DataFrame,
-               staged_dir: str, load_time: int) -> None:
+    def _stage(self, base: FeedScope, contract: FeedContract, batches: DataFrame, load_time: int) -> str:
+        """Classify the batches into a new staging folder, and return its path."""
+        staged_dir = f"{self.target.staging}/{contract.feed}/{self.run_seq:08d}-{uuid.uuid4().hex[:8]}"
+        batches.write.parquet(f"{staged_dir}/batches")
+        batches = self.spark.read.parquet(f"{staged_dir}/batches")
         scope = FeedScope(self.tables, batches_override=batches, load_time=load_time)
         # The contract was resolved once for the run; reuse it instead of re-deriving it.
         scope.__dict__["contract"] = base.contract
@@ -286,7 +330,8 @@ class Loader:
             F.when(F.col("outcome").isin(*REJECTS),
                    validate_ops.payload(tf, F.col("valid"))).alias("payload"),
             *conform.typed_columns(contract))
-        out.write.mode("overwrite").parquet(f"{staged_dir}/classified")
+        out.write.parquet(f"{staged_dir}/classified")
+        return staged_dir
 
     def _publish_quarantine(self, staged: DataFrame, staged_dir: str, prefix: str) -> None:
         out_dir = f"{staged_dir}/quarantine_out"
@@ -323,42 +368,39 @@ class Loader:
         done_marker = f"{staged_dir}/_MONTHS_REPLACED"
         if fs.exists(spark, done_marker):
             return
+        last = staged.filter("stored").agg(F.max_by("process_month", "load_order")).first()[0]
+        if last is None:  # nothing replaces a stored row
+            fs.write_text(spark, done_marker, "", overwrite=True)
+            return
         new_keys = staged.filter("stored").select("key").distinct()
         if not fs.exists(spark, f"{months_dir}/_SUCCESS"):
             prior = read_stored(spark, target, contract)
-            if prior is None:
-                merged = new_rows
-                touched: list[str] = []
-            else:
+            merged, touched = new_rows, []
+            if prior is not None:
                 prior = prior.withColumn("key", stored_key(contract))
-                if self.restamp:
-                    last = staged.filter(F.col("outcome") != "invalid").agg(
-                        F.max_by("process_month", "load_order")).first()[0]
-                    kept = prior.join(new_keys, "key", "left_anti").drop("key")
-                    merged = kept.unionByName(new_rows).withColumn("process_month", F.lit(last))
-                    touched = [r[0] for r in prior.select("process_month").distinct().collect()]
-                else:
+                if not self.restamp:
                     replaced = prior.join(new_keys, "key", "left_semi")
                     touched = sorted({r[0] for r in replaced.select("process_month").distinct().collect()}
                                      | {r[0] for r in new_rows.select("process_month").distinct().collect()})
-                    kept = prior.filter(F.col("process_month").isin(*touched)) \
-                        .join(new_keys, "key", "left_anti").drop("key")
-                    merged = kept.select(*cols).unionByName(new_rows)
-            _write_sized(merged.select(*cols), months_dir, target.max_records_per_file)
+                    prior = prior.filter(F.col("process_month").isin(*touched))
+                merged = prior.join(new_keys, "key", "left_anti").select(*cols).unionByName(new_rows)
+            if self.restamp:
+                merged = merged.withColumn("process_month", F.lit(last))
+            # The list comes first: complete months are never without it.
             fs.write_text(spark, f"{staged_dir}/touched_months", "\n".join(touched), overwrite=True)
+            _write_sized(merged.select(*cols), months_dir, target.max_records_per_file)
         staged_months = spark.read.schema(contract.stored_schema()).orc(months_dir)
-        if self.restamp:
-            _write_sized(staged_months, table, target.max_records_per_file, mode="overwrite")
-        else:
-            _write_sized(staged_months, table, target.max_records_per_file, mode="overwrite",
-                         dynamic=True)
-            text = fs.read_text(spark, f"{staged_dir}/touched_months") \
-                if fs.exists(spark, f"{staged_dir}/touched_months") else ""
-            present = {p.name.split("=", 1)[1] for p in fs.glob(spark, f"{months_dir}/process_month=*")}
-            empty = spark.createDataFrame([], contract.stored_schema()).drop("process_month")
-            for month in [m for m in text.split("\n") if m and m not in present]:
-                # The month lost all its rows: replace its contents with an empty file.
-                empty.coalesce(1).write.mode("overwrite").orc(f"{table}/process_month={month}")
+        _write_sized(staged_months, table, target.max_records_per_file, mode="overwrite",
+                     dynamic=not self.restamp)
+        if not self.restamp:
+            present = {p.name for p in fs.glob(spark, f"{months_dir}/process_month=*")}
+            for month in fs.read_text(spark, f"{staged_dir}/touched_months").split("\n"):
+                name = f"process_month={month}"
+                if month and name not in present and fs.exists(spark, f"{table}/{name}"):
+                    # The month lost all its rows: its files leave the table for the staging area.
+                    fs.mkdirs(spark, f"{staged_dir}/emptied")
+                    if not fs.rename(spark, f"{table}/{name}", f"{staged_dir}/emptied/{name}"):
+                        raise OSError(f"could not take {name} out of {table}")
         fs.write_text(spark, done_marker, "", overwrite=True)
 
     def _halt(self, step: str) -> None:

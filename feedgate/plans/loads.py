@@ -29,7 +29,8 @@ def _target(spark: SparkSession, purpose: str) -> LoadTarget:
 
 def staged_rows(spark: SparkSession, target: LoadTarget) -> DataFrame:
     """Every staged classified record of every load into ``target``."""
-    return spark.read.parquet(f"{target.staging}/*/*/classified")
+    done = [entry.path.rsplit("/", 1)[0] for entry in fs.glob(spark, f"{target.staging}/*/*/classified/_SUCCESS")]
+    return spark.read.parquet(*done)
 
 
 def final_stored(spark: SparkSession, target: LoadTarget) -> DataFrame:
@@ -45,9 +46,10 @@ def _ledger_report(ledger: DataFrame) -> DataFrame:
     return ledger.select("feed", "batch_id", F.col("state").alias("status"), *COUNT_COLUMNS)
 
 
-def _run(spark: SparkSession, tables: FeedTables, purpose: str, **kw) -> tuple[Loader, DataFrame]:
-    loader = Loader(spark, tables, _target(spark, purpose), **kw)
-    return loader, loader.run()
+def _run(spark: SparkSession, tables: FeedTables, purpose: str,
+         feeds: list[str] | None = None) -> tuple[Loader, DataFrame]:
+    loader = Loader(spark, tables, _target(spark, purpose))
+    return loader, loader.run(feeds)
 
 
 def ingest_tables(spark: SparkSession, tables_dir: str, feeds: list[str] | None = None,
@@ -82,14 +84,16 @@ def _first_batches(tables: FeedTables) -> FeedTables:
 def first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable feed's first ready batch loaded into an empty stored table."""
     tables = _first_batches(read_feed_tables(spark, tables_dir))
-    loader, _ = _run(spark, tables, "first-load")
+    loader, _ = _run(spark, tables, "first-load", FeedScope(tables).catalog.usable)
     return final_stored(spark, loader.target)
 
 
-def _full_load(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[Loader, FeedScope]:
+def _full_load(spark: SparkSession, tables_dir: str, purpose: str,
+               feeds: list[str] | None = None) -> tuple[Loader, FeedScope]:
     tables = read_feed_tables(spark, tables_dir)
-    loader, _ = _run(spark, tables, purpose)
-    return loader, FeedScope(tables)
+    scope = FeedScope(tables)
+    loader, _ = _run(spark, tables, purpose, feeds or scope.catalog.usable)
+    return loader, scope
 
 
 def _feeds_by_mode(scope: FeedScope, upsert: bool) -> list[str]:
@@ -140,7 +144,7 @@ def standardized_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardized_scan(spark: SparkSession, tables_dir: str, feed: str = "gauge_readings") -> DataFrame:
     """A feed's stored table read back, typed by its contract; no table reads as no rows."""
-    loader, scope = _full_load(spark, tables_dir, "scan")
+    loader, scope = _full_load(spark, tables_dir, "scan", [feed])
     contract = scope.catalog.contracts[feed]
     stored = read_stored(spark, loader.target, contract)
     if stored is None:
@@ -187,28 +191,29 @@ def output_file_sizing(spark: SparkSession, tables_dir: str, max_records: int =
 def retry_failed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows after a normal run, a reset of failed batches, and a second run."""
     tables = read_feed_tables(spark, tables_dir)
-    loader, _ = _run(spark, tables, "retry")
     scope = FeedScope(tables)
+    loader, _ = _run(spark, tables, "retry", scope.catalog.usable)
     failed = tables.deliveries.filter(
         (F.col("marker") == "_ERROR") & F.col("batch_id").isNotNull()
         & F.col("feed").isin(*scope.catalog.usable))
     reset_failed(spark, loader.target, failed)
-    loader.run()
+    loader.run(scope.catalog.usable)
     return final_stored(spark, loader.target)
 
 
 def rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger after runs stopped at every step of a batch load, then one run to the end."""
     tables = read_feed_tables(spark, tables_dir)
+    feeds = FeedScope(tables).catalog.usable
     loader = Loader(spark, tables, _target(spark, "rerun"))
-    for step in ("staged", "quarantine", "table"):
+    for step in ("staged", "quarantine", "table", "ledger"):
         loader.halt_after = step
         try:
-            loader.run()
+            loader.run(feeds)
         except LoadInterrupted:
             pass
     loader.halt_after = None
-    loader.run()
+    loader.run(feeds)
     latest = latest_states(read_ledger(spark, loader.target))
     return _ledger_report(latest)
 
