@@ -128,29 +128,34 @@ def parse_lenient_sql(value: str, fmt: str) -> str:
     H hours, m minutes, s seconds and S milliseconds, each field read as a whole number,
     and finally subtracts the zone offset (UTC without a zone field).  An instant outside the
     years 1 to 9999 is null.
+
+    The text is matched once, into an array of its fields; the one-element ``transform`` calls
+    name intermediate results so that each is computed once.
     """
     pat = lenient_pattern(fmt)
     regex = pat.regex.replace("'", "\\'")
+    letters = list(pat.groups)
+    found = f"split(regexp_replace({value}, r'{regex}[\\s\\S]*', '{'|'.join(f'${pat.groups[c]}' for c in letters)}'), '[|]')"
 
     def field(letter: str, default: int) -> str:
         if letter not in pat.groups:
             return f"CAST({default} AS BIGINT)"
         # Fields of more than 12 digits lie outside any timestamp and become null.
-        return f"CAST(try_cast(regexp_extract({value}, r'{regex}', {pat.groups[letter]}) AS DECIMAL(12, 0)) AS BIGINT)"
-
-    y, mo, d = field("y", 1970), field("M", 1), field("d", 1)
-    hh, mi, ss, ms = field("H", 0), field("m", 0), field("s", 0), field("S", 0)
-    year = f"({y} + floor(({mo} - 1) / 12))"
-    month = f"(pmod({mo} - 1, 12) + 1)"
-    days = f"({_days_from_civil_sql(year, month, '1')} + ({d} - 1))"
-    seconds = (f"try_add(try_multiply({days}, 86400), try_add(try_add(try_multiply({hh}, 3600), "
-               f"try_multiply({mi}, 60)), {ss}))")
-    millis = f"try_add(try_multiply({seconds}, 1000), {ms})"
+        return f"CAST(try_cast(f[{letters.index(letter)}] AS DECIMAL(12, 0)) AS BIGINT)"
+
     zone_letter = next((c for c in ZONE_FIELDS if c in pat.groups), None)
-    if zone_letter is not None:
-        zone = f"regexp_extract({value}, r'{regex}', {pat.groups[zone_letter]})"
-        millis = f"try_subtract({millis}, CAST({_zone_minutes_sql(zone)} AS BIGINT) * 60000)"
-    within = f"get(filter(array({millis}), x -> x BETWEEN {EARLIEST_MILLIS} AND {LATEST_MILLIS}), 0)"
+    zone = f"f[{letters.index(zone_letter)}]" if zone_letter else "'UTC'"
+    fields = (f"named_struct('y', {field('y', 1970)}, 'mo', {field('M', 1)} - 1, 'd', {field('d', 1)} - 1, "
+              f"'h', {field('H', 0)}, 'mi', {field('m', 0)}, 's', {field('s', 0)}, 'ms', {field('S', 0)}, "
+              f"'zone', CAST({_zone_minutes_sql(zone)} AS BIGINT) * 60000)")
+    month = ("named_struct('y', p.y + floor(p.mo / 12), 'mo', pmod(p.mo, 12) + 1, 'd', p.d, 'h', p.h, 'mi', p.mi, "
+             "'s', p.s, 'ms', p.ms, 'zone', p.zone)")
+    days = f"({_days_from_civil_sql('q.y', 'q.mo', '1')} + q.d)"
+    seconds = (f"try_add(try_multiply({days}, 86400), try_add(try_add(try_multiply(q.h, 3600), "
+               f"try_multiply(q.mi, 60)), q.s))")
+    millis = f"try_subtract(try_add(try_multiply({seconds}, 1000), q.ms), q.zone)"
+    steps = f"transform(transform(transform(array({found}), f -> {fields}), p -> {month}), q -> {millis})"
+    within = f"get(filter({steps}, x -> x BETWEEN {EARLIEST_MILLIS} AND {LATEST_MILLIS}), 0)"
     return f"(CASE WHEN {value} RLIKE r'{regex}' THEN timestamp_millis({within}) END)"
 
 

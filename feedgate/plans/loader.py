@@ -34,7 +34,6 @@ from pyspark.sql import types as T
 
 from feedgate.operators import conform
 from feedgate.operators import validate as validate_ops
-from feedgate.operators.classify import classify
 from feedgate.plans.scope import FeedScope
 from feedgate.sources import fs
 from feedgate.sources.catalog import QUARANTINE_SCHEMA, FeedContract
@@ -312,13 +311,12 @@ class Loader:
         # The contract was resolved once for the run; reuse it instead of re-deriving it.
         scope.__dict__["contract"] = base.contract
         scope.__dict__["catalog"] = base.catalog
-        recs = scope.records
         prior = read_stored(self.spark, self.target, contract)
         prior_keys = None
         if prior is not None:
             prior_keys = prior.select(F.lit(contract.feed).alias("feed"),
                                       stored_key(contract).alias("key")).distinct()
-        classified = classify(recs, "load_order", prior_keys=prior_keys)
+        classified = scope.classified(with_spec=True, prior_keys=prior_keys)
         tf = scope.typed_formats
         lineage = scope.lineage()
         out = classified.select(

@@ -18,7 +18,7 @@ from feedgate.operators import validate as validate_ops
 from feedgate.operators.classify import OUTCOMES, batch_counts
 from feedgate.plans.scope import FeedScope, with_month
 from feedgate.sources.catalog import read_catalog_json
-from feedgate.sources.tables import process_month, read_feed_tables, ready_batches
+from feedgate.sources.tables import daily_run_order, process_month, read_feed_tables, ready_batches
 
 
 def _scope(spark: SparkSession, tables_dir: str, **kw) -> FeedScope:
@@ -102,9 +102,10 @@ def mixed_header_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_batch = sc.usable_headers.groupBy("feed", "batch_id").agg(
         F.size(F.collect_set("names")).cast("int").alias("header_variants"),
         F.count(F.lit(1)).cast("int").alias("files"))
-    valid = sc.records.groupBy("feed", "batch_id").agg(
-        F.count_if(F.col("reason").isNull()).cast("bigint").alias("valid_records"))
-    return per_batch.filter(F.col("header_variants") >= 2).join(
+    per_batch = per_batch.filter(F.col("header_variants") >= 2)
+    valid = sc.records.join(per_batch.select("feed", "batch_id"), ["feed", "batch_id"], "left_semi").groupBy(
+        "feed", "batch_id").agg(F.count_if(F.col("reason").isNull()).cast("bigint").alias("valid_records"))
+    return per_batch.join(
         valid, ["feed", "batch_id"], "left").select(
         "feed", "batch_id", "header_variants", "files",
         F.coalesce("valid_records", F.lit(0)).cast("bigint").alias("valid_records"))
@@ -242,7 +243,7 @@ def reject_batch_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row identity of each valid record, its display text, and the key's first record."""
     sc = _scope(spark, tables_dir)
-    c = sc.classified()
+    c = sc.classified(with_spec=True)
     return c.filter("valid").select(
         "feed", "file_uid", "line_no", validate_ops.key_text(sc.typed_formats).alias("key_text"),
         F.col("key_first.file_uid").alias("first_file_uid"),
@@ -344,7 +345,7 @@ def stage_samples(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame
 def payload_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each rejected record's data as a map from output name to text, nulls kept."""
     sc = _scope(spark, tables_dir)
-    c = sc.classified().filter(F.col("outcome").isin("invalid", "dup_in_batch", "key_exists"))
+    c = sc.classified(with_spec=True).filter(F.col("outcome").isin("invalid", "dup_in_batch", "key_exists"))
     return c.select("file_uid", "line_no",
                     validate_ops.payload(sc.typed_formats, F.col("valid")).alias("payload"))
 
@@ -389,8 +390,5 @@ def scheduled_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches with higher ids.  The load order is ranked on the (small) batch table.
     """
     t = read_feed_tables(spark, tables_dir)
-    ready = ready_batches(t.deliveries)
-    order = Window.partitionBy("feed").orderBy(F.to_date("delivered_at"), "batch_id")
-    ready = ready.withColumn("load_order", F.row_number().over(order))
-    sc = FeedScope(t, batches_override=ready)
+    sc = FeedScope(t, batches_override=daily_run_order(ready_batches(t.deliveries)))
     return _stored_rows(sc.classified())

@@ -21,6 +21,9 @@ from feedgate.operators import validate as validate_ops
 from feedgate.sources import catalog as catalog_src
 from feedgate.sources.tables import FeedTables, process_month, read_feed_tables, ready_batches
 
+# What a file's header says about each of its cells.
+SPEC_COLUMNS = ("cells", "key_cells", "payload_cells", "perm")
+
 
 @dataclass
 class FeedScope:
@@ -93,8 +96,7 @@ class FeedScope:
     def records(self) -> DataFrame:
         """Records with their file's spec, validation reason and typed key."""
         spec_cols = ["file_uid", "feed", "upsert", "batch_uid", "batch_id", "dir_name",
-                     "read_order", "load_order", "delivered_at", "file_name", "width", "contract_width",
-                     "cells", "key_cells", "payload_cells", "perm"]
+                     "read_order", "load_order", "delivered_at", "file_name", "width", "contract_width", *SPEC_COLUMNS]
         recs = self.tables.records.select("file_uid", "line_no", "fields")
         joined = recs.join(self.specs.select(*spec_cols), "file_uid")
         tf = self.typed_formats
@@ -104,9 +106,15 @@ class FeedScope:
                               F.col("failure.kind").alias("reason_kind"),
                               F.col("failure.name").alias("failed_name")).drop("failure")
 
-    def classified(self, order: str = "load_order") -> DataFrame:
-        """Records with outcomes, batches loading in ``order`` (read order by default)."""
-        return classify_ops.classify(self.records, order)
+    def classified(self, order: str = "load_order", with_spec: bool = False,
+                   prior_keys: DataFrame | None = None) -> DataFrame:
+        """Records with outcomes, batches loading in ``order`` (read order by default).
+
+        A file's spec can be wider than its records, so it stays out of the shuffles of the
+        classification; ``with_spec`` joins it back by file.
+        """
+        out = classify_ops.classify(self.records.drop(*SPEC_COLUMNS), order, prior_keys)
+        return out.join(self.specs.select("file_uid", *SPEC_COLUMNS), "file_uid") if with_spec else out
 
     # -- lineage -----------------------------------------------------------------------------
     @property

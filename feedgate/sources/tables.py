@@ -47,6 +47,13 @@ def ready_batches(deliveries: DataFrame, feeds: list[str] | None = None,
                         F.row_number().over(order).cast("int").alias("read_order"))
 
 
+def daily_run_order(batches: DataFrame) -> DataFrame:
+    """Add ``load_order``: batches load by the UTC day of their delivery, then by batch id."""
+    day = F.floor(F.unix_seconds("delivered_at") / 86_400)
+    order = Window.partitionBy("feed").orderBy(day, "batch_id", "batch_uid")
+    return batches.withColumn("load_order", F.row_number().over(order))
+
+
 def process_month(batch_id):
     """The month partition of a batch: the first six characters of its id (yyyyMM)."""
     return F.substring(batch_id, 1, 6)
