@@ -41,13 +41,13 @@ class FeedScope:
     @cached_property
     def contract(self) -> DataFrame:
         """The resolved contract, collected once: it is fixed-size configuration, so later
-        plans see it as a small local relation instead of re-deriving it."""
-        df = catalog_src.contract_table(self.tables.catalog)
-        return df.sparkSession.createDataFrame(df.collect(), df.schema)
+        plans see it as a small local relation of known size instead of re-deriving it."""
+        df = catalog_src.contract_table(self.tables.catalog.coalesce(1))
+        return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
 
     @cached_property
     def findings(self) -> DataFrame:
-        return catalog_src.check_contract(self.contract, self.tables.deliveries)
+        return catalog_src.check_contract(self.contract.coalesce(1), self.tables.deliveries)
 
     @cached_property
     def catalog(self) -> catalog_src.Catalog:
