@@ -40,6 +40,21 @@ def file_headers(files: DataFrame, batches: DataFrame, contract: DataFrame) -> D
          .cast("int").alias("unknown_names"))
 
 
+def header_faults(headers: DataFrame, contract: DataFrame) -> DataFrame:
+    """Files whose header breaks the contract, with their unnamed, unknown and missing columns.
+
+    Columns in another order are no fault.
+    """
+    agreed = contract.groupBy("feed").agg(F.array_distinct(F.transform(
+        F.sort_array(F.collect_list(F.struct("position", "header"))), lambda c: c["header"])).alias("agreed"))
+    faults = headers.join(agreed, "feed").select(
+        "file_uid", "feed", "batch_id",
+        F.size(F.filter("names", lambda n: n == "")).cast("int").alias("unnamed"),
+        F.filter("names", lambda n: (n != "") & ~F.array_contains("agreed", n)).alias("unknown"),
+        F.array_except("agreed", "names").alias("missing"))
+    return faults.where((F.col("unnamed") > 0) | (F.size("unknown") > 0) | (F.size("missing") > 0))
+
+
 def header_positions(headers: DataFrame) -> DataFrame:
     """One row per (file, position) with the raw and normalized name."""
     return headers.select(

@@ -169,6 +169,7 @@ class Loader:
         self.target = target
         self.restamp = restamp
         self.marker_root = marker_root  # batch folders whose markers are renamed
+        self.contracts: FeedScope | None = None  # resolved by the first run and kept for later ones
         self.run_seq = 0
         self.halt_after: str | None = None  # stop a run after a step, to exercise restarts
 
@@ -200,7 +201,7 @@ class Loader:
         ``batches`` (batch_uid, feed, dir_name, batch_id, delivered_at) replaces the ready
         batches of the deliveries; ``order_by`` sets the load order within each feed.
         """
-        scope = FeedScope(self.tables, cutoff=cutoff)
+        self.contracts = scope = self.contracts or FeedScope(self.tables)
         catalog = scope.catalog  # contract checks happen here, before any data is read
         listed = feeds if feeds is not None else catalog.feed_order
         ledger = read_ledger(self.spark, self.target)

@@ -223,7 +223,7 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedgate.streaming.incremental import stream_load
     tables = read_feed_tables(spark, tables_dir)
     target = _target(spark, "stream")
-    stream_load(spark, tables, target)
+    stream_load(spark, tables, target, feeds=FeedScope(tables).catalog.usable)
     return final_stored(spark, target)
 
 
