@@ -7,7 +7,7 @@ file's ``perm`` array, so a file with its columns in another order yields the sa
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,17 @@ def contract_cell(position: int) -> Column:
     return F.get(F.col("fields"), F.get(F.col("perm"), F.lit(position - 1)))
 
 
-def typed_columns(contract: FeedContract) -> list[Column]:
-    """Every contract column under its output name, cast as the contract says."""
-    return [checks.cast_value(contract_cell(c.position), c.col_type, c.fmt).alias(c.out_name)
+def cells_in_contract_order() -> Column:
+    """The record's texts as an array with one entry per contract column."""
+    return F.transform("perm", lambda position: F.get(F.col("fields"), position))
+
+
+def typed_columns(contract: FeedContract, cell: Callable[[int], Column] = contract_cell) -> list[Column]:
+    """Every contract column under its output name, cast as the contract says.
+
+    ``cell`` gives the text of the contract column at a position.
+    """
+    return [checks.cast_value(cell(c.position), c.col_type, c.fmt).alias(c.out_name)
             for c in contract.output_columns]
 
 

@@ -1,14 +1,14 @@
 """The loader: load every pending batch of the listed feeds into stored tables.
 
-For each listed feed in turn, all of its pending batches load in one set-based pass:
+All pending batches of the listed feeds load in one set-based pass:
 
 1. contracts are checked before any data is read; a feed with a finding fails its first
    pending batch and stops the run, leaving later batches and feeds untouched;
-2. records are validated and classified against the keys already stored;
-3. the classified frame is **staged** with its set of batches (written tables in a staging
-   folder of its own), which cuts lineage; a restart first finishes this load as it was
+2. the records are read once, validated and classified against the keys already stored;
+3. the classified frame is **staged**, one partition per feed, with its set of batches in a
+   folder of its own, which cuts lineage; a restart first finishes this load as it was
    staged, and only then takes up batches that have become ready since;
-4. rejects are published to the shared quarantine and accepted rows to the feed's
+4. rejects are published to the shared quarantine and accepted rows to each feed's
    month-partitioned ORC table: insert-only feeds append files, upsert feeds rewrite only
    the months that gain or lose rows, from staged contents;
 5. the ledger is written last, so a batch counts as loaded only once all its outputs are.
@@ -17,8 +17,9 @@ Publishing moves staged files into place under names derived from the staging fo
 skipping names already present, so a rerun after a stop at any point publishes every
 row exactly once.
 
-If classifying a feed's batches breaks, they are loaded one by one.  The batch that breaks
-again has published nothing; it is recorded as failed, and the run stops.
+If classifying breaks, the feeds are loaded one by one, and the batches of the feed that
+breaks again one by one.  The batch that breaks alone has published nothing; it is recorded
+as failed, and the run stops.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ import time
 import uuid
 import warnings
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,6 +58,14 @@ LEDGER_SCHEMA = T.StructType([
 COUNT_COLUMNS = ["raw_rows", "invalid", "dup_in_batch", "key_exists", "inserted", "updated"]
 REJECTS = ("invalid", "dup_in_batch", "key_exists")
 
+# Classified records of a load.  ``row`` holds a stored record's cells in contract order.
+STAGED_SCHEMA = (
+    "batch_uid bigint, batch_id string, file_uid bigint, line_no int, file_name string, key array<string>,"
+    " outcome string, outcome_reason string, stored boolean, load_order int, failed_name string,"
+    " staged_seq bigint, process_month string,"
+    " ingestionheader struct<sourceFileLocation:string,ingestionTime:bigint>,"
+    " payload map<string,string>, row array<string>, feed string")
+
 
 class LoadInterrupted(RuntimeError):
     """Raised when a run is asked to stop after a step."""
@@ -89,6 +99,11 @@ def read_ledger(spark: SparkSession, target: LoadTarget) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(target.ledger)
 
 
+def read_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """The classified records of one load."""
+    return spark.read.schema(STAGED_SCHEMA).parquet(f"{folder}/classified")
+
+
 def latest_states(ledger: DataFrame) -> DataFrame:
     """The latest ledger row of every batch."""
     return ledger.groupBy("batch_uid").agg(F.max_by(F.struct(*ledger.columns), "run_seq").alias("l")) \
@@ -205,86 +220,78 @@ class Loader:
         catalog = scope.catalog  # contract checks happen here, before any data is read
         listed = feeds if feeds is not None else catalog.feed_order
         ledger = read_ledger(self.spark, self.target)
-        run_seq = (ledger.agg(F.max("run_seq")).first()[0] or 0) + 1
+        self.run_seq = (ledger.agg(F.max("run_seq")).first()[0] or 0) + 1
         pending = self.pending(listed, cutoff, ledger, batches, order_by)
-        summary = {r["feed"]: (r["n"], r["first"]) for r in pending.groupBy("feed").agg(
-            F.count(F.lit(1)).alias("n"),
+        summary = {r["feed"]: r["first"] for r in pending.groupBy("feed").agg(
             F.min_by(F.struct("batch_uid", "batch_id", "dir_name"), "read_order").alias("first")
         ).collect()}
-        load_time = int(time.time())
-        written: list[DataFrame] = []
-        for feed in listed:
-            n, first = summary.get(feed, (0, None))
-            if n == 0:
-                continue
-            if feed not in catalog.usable:
-                written.append(self._record_failure((feed, *first), run_seq))
-                break
-            self.run_seq = run_seq
-            rows, broken = self._load_feed(scope, catalog.contracts[feed],
-                                           pending.filter(F.col("feed") == feed), run_seq, load_time)
-            written.extend(rows)
-            if broken is not None:
-                written.append(self._record_failure(broken, run_seq))
-                break
-        if not written:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        out = written[0]
-        for w in written[1:]:
-            out = out.unionByName(w)
-        return out
-
-    def _record_failure(self, batch: tuple[str, int, str, str], run_seq: int) -> DataFrame:
+        written = [self._publish(scope, folder) for folder in self._open_loads()]
+        for rows in written:
+            pending = pending.join(rows.select("batch_uid"), "batch_uid", "left_anti")
+        self.run_seq += len(written)  # new batches load after the finished ones
+        due = [feed for feed in listed if feed in summary]
+        faulty = next((feed for feed in due if feed not in catalog.usable), None)
+        loading = due[:due.index(faulty)] if faulty else due
+        rows, broken = self._load(scope, loading, pending.filter(F.col("feed").isin(*loading)), int(time.time()))
+        written.extend(rows)
+        if broken is None and faulty is not None:
+            broken = (faulty, *summary[faulty])
+        if broken is not None:
+            written.append(self._record_failure(broken))
+        return reduce(DataFrame.unionByName, written, self.spark.createDataFrame([], LEDGER_SCHEMA))
+
+    def _record_failure(self, batch: tuple[str, int, str, str]) -> DataFrame:
         """Ledger row and folder marker of a failed batch: (feed, batch_uid, batch_id, dir_name)."""
-        failed = self.spark.createDataFrame([(*batch, "failed", run_seq, 0, 0, 0, 0, 0, 0)], LEDGER_SCHEMA)
+        failed = self.spark.createDataFrame([(*batch, "failed", self.run_seq, 0, 0, 0, 0, 0, 0)], LEDGER_SCHEMA)
         failed.coalesce(1).write.mode("append").parquet(self.target.ledger)
         self._mark(failed, "_ERROR")
         return failed
 
-    # -- one feed ----------------------------------------------------------------------
-    def _load_feed(self, base: FeedScope, contract: FeedContract, batches: DataFrame, run_seq: int,
-                   load_time: int) -> tuple[list[DataFrame], tuple[str, int, str, str] | None]:
-        """The ledger rows of the feed's loads, and the batch at which they broke, if any."""
-        rows = []
-        for folder in self._open_loads(contract.feed):
-            finished = self.spark.read.parquet(f"{folder}/batches")
-            rows.append(self._publish(contract, folder, run_seq))
-            batches = batches.join(finished.select("batch_uid"), "batch_uid", "left_anti")
+    # -- one load ----------------------------------------------------------------------
+    def _load(self, base: FeedScope, feeds: list[str], batches: DataFrame,
+              load_time: int) -> tuple[list[DataFrame], tuple[str, int, str, str] | None]:
+        """The ledger rows of the loaded batches, and the batch at which loading broke, if any."""
         if batches.isEmpty():
-            return rows, None
+            return [], None
         try:
-            folder = self._stage(base, contract, batches, load_time)
-        except Exception as error:
-            if isinstance(error, LoadInterrupted):
-                raise
+            folder = self._stage(base, feeds, batches, load_time)
+        except Exception as cause:
             single = batches.orderBy("read_order").select("feed", "batch_uid", "batch_id", "dir_name").collect()
-            for batch in single:
-                try:
-                    folder = self._stage(base, contract, batches.filter(F.col("batch_uid") == batch["batch_uid"]),
-                                         load_time)
-                except Exception as cause:
-                    warnings.warn(f"{batch['feed']}/{batch['dir_name']} failed to load: {cause}", stacklevel=2)
-                    return rows, tuple(batch)
-                rows.append(self._publish(contract, folder, run_seq))
-            return rows, None
-        return [*rows, self._publish(contract, folder, run_seq)], None
-
-    def _open_loads(self, feed: str) -> list[str]:
+            if len(single) == 1:
+                warnings.warn(f"{single[0]['feed']}/{single[0]['dir_name']} failed to load: {cause}", stacklevel=2)
+                return [], tuple(single[0])
+        else:
+            return [self._publish(base, folder)], None
+        if len(feeds) > 1:
+            parts = [([feed], F.col("feed") == feed) for feed in feeds]
+        else:
+            parts = [(feeds, F.col("batch_uid") == batch["batch_uid"]) for batch in single]
+        rows: list[DataFrame] = []
+        for names, part in parts:
+            found, broken = self._load(base, names, batches.filter(part), load_time)
+            rows.extend(found)
+            if broken is not None:
+                return rows, broken
+        return rows, None
+
+    def _open_loads(self) -> list[str]:
         """Staging folders of loads that were staged whole but not recorded as finished."""
-        folders = [entry.path for entry in fs.list_dir(self.spark, f"{self.target.staging}/{feed}")]
+        folders = [entry.path for entry in fs.list_dir(self.spark, self.target.staging)]
         return [path for path in sorted(folders) if fs.exists(self.spark, f"{path}/classified/_SUCCESS")
                 and not fs.exists(self.spark, f"{path}/_FINISHED")]
 
-    def _publish(self, contract: FeedContract, staged_dir: str, run_seq: int) -> DataFrame:
-        """Publish a staged load to the quarantine, the table and, last, the ledger."""
+    def _publish(self, base: FeedScope, staged_dir: str) -> DataFrame:
+        """Publish a staged load to the quarantine, the tables and, last, the ledger."""
         spark, target = self.spark, self.target
         name = staged_dir.rsplit("/", 1)[1]
         batches = spark.read.parquet(f"{staged_dir}/batches")
-        staged = spark.read.parquet(f"{staged_dir}/classified")
+        staged = read_staged(spark, staged_dir)
         self._halt("staged")
-        self._publish_quarantine(staged, staged_dir, f"{contract.feed}-{name}")
+        self._publish_quarantine(staged, staged_dir, name)
         self._halt("quarantine")
-        self._publish_table(contract, staged, staged_dir, name)
+        for row in batches.select("feed").distinct().orderBy("feed").collect():
+            self._publish_table(base.catalog.contracts[row["feed"]], staged.filter(F.col("feed") == row["feed"]),
+                                f"{staged_dir}/tables/{row['feed']}", name)
         self._halt("table")
         counts = staged.groupBy("batch_uid").agg(
             F.count(F.lit(1)).alias("raw_rows"),
@@ -292,7 +299,7 @@ class Loader:
               for o in ("invalid", "dup_in_batch", "key_exists", "inserted", "updated")])
         rows = batches.join(counts, "batch_uid", "left").select(
             "feed", F.col("batch_uid").cast("bigint"), "batch_id", "dir_name",
-            F.lit("processed").alias("state"), F.lit(run_seq).cast("bigint").alias("run_seq"),
+            F.lit("processed").alias("state"), F.lit(self.run_seq).cast("bigint").alias("run_seq"),
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS])
         # A load that stopped after its ledger rows only lacks the marks that follow.
         recorded = read_ledger(spark, target).where(F.col("run_seq") >= int(name.split("-")[0]))
@@ -303,33 +310,29 @@ class Loader:
         fs.write_text(spark, f"{staged_dir}/_FINISHED", "", overwrite=True)
         return rows
 
-    def _stage(self, base: FeedScope, contract: FeedContract, batches: DataFrame, load_time: int) -> str:
-        """Classify the batches into a new staging folder, and return its path."""
-        staged_dir = f"{self.target.staging}/{contract.feed}/{self.run_seq:08d}-{uuid.uuid4().hex[:8]}"
+    def _stage(self, base: FeedScope, feeds: list[str], batches: DataFrame, load_time: int) -> str:
+        """Classify the batches of ``feeds`` into a new staging folder, and return its path."""
+        staged_dir = f"{self.target.staging}/{self.run_seq:08d}-{uuid.uuid4().hex[:8]}"
         batches.write.parquet(f"{staged_dir}/batches")
         batches = self.spark.read.parquet(f"{staged_dir}/batches")
         scope = FeedScope(self.tables, batches_override=batches, load_time=load_time)
         # The contract was resolved once for the run; reuse it instead of re-deriving it.
         scope.__dict__["contract"] = base.contract
         scope.__dict__["catalog"] = base.catalog
-        prior = read_stored(self.spark, self.target, contract)
-        prior_keys = None
-        if prior is not None:
-            prior_keys = prior.select(F.lit(contract.feed).alias("feed"),
-                                      stored_key(contract).alias("key")).distinct()
-        classified = scope.classified(with_spec=True, prior_keys=prior_keys)
-        tf = scope.typed_formats
-        lineage = scope.lineage()
-        out = classified.select(
-            "feed", "batch_uid", "batch_id", "file_uid", "line_no", "file_name", "key",
-            "outcome", "outcome_reason", "stored", "load_order", "valid", "failed_name",
-            F.lit(self.run_seq).cast("bigint").alias("staged_seq"),
-            process_month(F.col("batch_id")).alias("process_month"),
-            lineage.alias("ingestionheader"),
-            F.when(F.col("outcome").isin(*REJECTS),
-                   validate_ops.payload(tf, F.col("valid"))).alias("payload"),
-            *conform.typed_columns(contract))
-        out.write.parquet(f"{staged_dir}/classified")
+        stored_keys = []
+        for contract in (base.catalog.contracts[feed] for feed in feeds):
+            if (prior := read_stored(self.spark, self.target, contract)) is not None:
+                stored_keys.append(prior.select(F.lit(contract.feed).alias("feed"), stored_key(contract).alias("key")))
+        prior_keys = reduce(DataFrame.unionByName, stored_keys).distinct() if stored_keys else None
+        rejected = F.col("outcome").isin(*REJECTS)
+        classified = scope.classified(with_spec=True, prior_keys=prior_keys).withColumns({
+            "staged_seq": F.lit(self.run_seq),
+            "process_month": process_month(F.col("batch_id")),
+            "ingestionheader": scope.lineage(),
+            "payload": F.when(rejected, validate_ops.payload(scope.typed_formats, F.col("valid"))),
+            "row": F.when(F.col("stored"), conform.cells_in_contract_order())})
+        out = classified.select(*[F.col(f.name).cast(f.dataType) for f in T.StructType.fromDDL(STAGED_SCHEMA)])
+        out.write.partitionBy("feed").parquet(f"{staged_dir}/classified")
         return staged_dir
 
     def _publish_quarantine(self, staged: DataFrame, staged_dir: str, prefix: str) -> None:
@@ -346,9 +349,12 @@ class Loader:
 
     def _publish_table(self, contract: FeedContract, staged: DataFrame, staged_dir: str,
                        tag: str) -> None:
+        """Publish one feed's stored records; ``staged_dir`` is the feed's part of the staging folder."""
         spark, target = self.spark, self.target
         cols = ["ingestionheader"] + [c.out_name for c in contract.output_columns] + ["process_month"]
-        new_rows = staged.filter("stored").select(*cols)
+        new_rows = staged.filter("stored").select(
+            "ingestionheader", *conform.typed_columns(contract, lambda position: F.get("row", F.lit(position - 1))),
+            "process_month")
         table = target.table(contract.feed)
         if not contract.upsert:
             out_dir = f"{staged_dir}/table_out"

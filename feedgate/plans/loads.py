@@ -10,12 +10,13 @@ published.
 from __future__ import annotations
 
 import dataclasses
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.plans.loader import (COUNT_COLUMNS, LoadInterrupted, Loader, LoadTarget,
-                                   latest_states, read_ledger, read_stored, reset_failed)
+from feedgate.plans.loader import (COUNT_COLUMNS, STAGED_SCHEMA, LoadInterrupted, Loader, LoadTarget,
+                                   latest_states, read_ledger, read_staged, read_stored, reset_failed)
 from feedgate.plans.scope import FeedScope
 from feedgate.session import new_work_dir
 from feedgate.sources import fs
@@ -29,8 +30,9 @@ def _target(spark: SparkSession, purpose: str) -> LoadTarget:
 
 def staged_rows(spark: SparkSession, target: LoadTarget) -> DataFrame:
     """Every staged classified record of every load into ``target``."""
-    done = [entry.path.rsplit("/", 1)[0] for entry in fs.glob(spark, f"{target.staging}/*/*/classified/_SUCCESS")]
-    return spark.read.parquet(*done)
+    done = fs.glob(spark, f"{target.staging}/*/classified/_SUCCESS")
+    return reduce(DataFrame.unionByName, [read_staged(spark, entry.path.rsplit("/", 2)[0]) for entry in done],
+                  spark.createDataFrame([], STAGED_SCHEMA))
 
 
 def final_stored(spark: SparkSession, target: LoadTarget) -> DataFrame:

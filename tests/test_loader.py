@@ -77,10 +77,10 @@ def test_broken_batch_fails_alone_and_loads_after_a_reset(spark, tmp_path, monke
     loader = Loader(spark, tables, LoadTarget(str(tmp_path / "out")))
     stage = Loader._stage
 
-    def breaking(self, base, contract, batches, load_time):
+    def breaking(self, base, feeds, batches, load_time):
         if batches.where("batch_id = '2024020100'").count():
             raise OSError("made-up fault")
-        return stage(self, base, contract, batches, load_time)
+        return stage(self, base, feeds, batches, load_time)
 
     states = lambda: {r.batch_id: r.state for r in latest_states(read_ledger(spark, loader.target)).collect()}
     with monkeypatch.context() as patch:
