@@ -27,8 +27,9 @@ _LENGTH_COST = 64
 def digest(text: bytes, piece: int = 1 << 20) -> bytes:
     """One byte of length, then two bits for each bucket; equal texts have equal digests."""
     counts = np.zeros(BUCKETS, np.int64)
+    padded = text + bytes(3)  # so that short texts and the last bytes count
     for start in range(0, len(text), piece):
-        data = np.frombuffer(text[start:start + piece + 3], np.uint8).astype(np.uint32)
+        data = np.frombuffer(padded[start:start + piece + 3], np.uint8).astype(np.uint32)
         first, others = data[:-3] * np.uint32(2654435761), data * np.uint32(2246822519)
         for a, b in ((1, 2), (1, 3), (2, 3)):
             last = data[b:len(data) - 3 + b] * np.uint32(3266489917 + 2 * (3 * a + b))

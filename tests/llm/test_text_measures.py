@@ -70,3 +70,9 @@ def test_benchmark_passages(spark, documents, odd_rows, items_a_pass):
     kept = decontamination.drop_contaminated(docs, items)
     assert kept.columns == docs.columns and kept.count() == len(odd_rows) + 2
     assert decontamination.find_benchmark_passages(docs, items.limit(0)).where("size(items) > 0").count() == 0
+
+
+def test_short_texts_have_their_own_digests():
+    cat, dog = digests.digest(b"cat"), digests.digest(b"dog")
+    assert cat != dog and digests.likeness(cat, dog) < 1
+    assert digests.digest(b"a longer text", piece=4) == digests.digest(b"a longer text")
