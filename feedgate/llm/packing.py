@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 2048
 CACHED_WORDS = 700_000
 _ID_BYTES = 4
 # str.split() also cuts at these four separators, which tokenizers do not count as white space.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WORDS = re.compile(r"(?:\S|[\x1c-\x1f])+")
 # How the supported tokenizers cut lower-case text, and the same for words of plain Latin letters.
 _TOKENIZER_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -68,12 +68,11 @@ class WordTokenizer:
         return self._encode(text)
 
     def _encode(self, text: str) -> bytes:
-        words = _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
+        words = _WORDS.findall(text) if any(sign in text for sign in _SEPARATORS) else text.split()
         ids = list(map(self._known.get, words))
         if None in ids:
             if len(self._known) > CACHED_WORDS:
-                self._known, self._older = dict(zip(words, ids)), self._known
-                self._known = {word: found for word, found in self._known.items() if found is not None}
+                self._known, self._older = {word: found for word, found in zip(words, ids) if found is not None}, self._known
             self._learn({word for word, found in zip(words, ids) if found is None})
             ids = map(self._known.__getitem__, words)
         return b"".join(ids)
@@ -85,6 +84,8 @@ class WordTokenizer:
         for word in words:
             if word in older:
                 known[word] = older[word]
+            elif word.isascii() and word.isalpha():
+                parts[word] = [word.lower()]
             elif _PLAIN.fullmatch(word):
                 parts[word] = _PLAIN_PARTS.findall(word.lower())
             else:
@@ -97,7 +98,7 @@ class WordTokenizer:
                 known[part] = data[start:end]
                 start = end
         for word, found in parts.items():
-            known[word] = b"".join([known[part] for part in found])
+            known[word] = known[found[0]] if len(found) == 1 else b"".join([known[part] for part in found])
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -192,7 +193,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str
         raise ValueError(f"pieces must have 1 to {capacity} tokens, not {min(counts)} to {max(counts)}")
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead"))
-    ranked = rows.join(starts, ["length", "group"]).select(
+    ranked = rows.join(starts.hint("merge"), ["length", "group"]).select(
         "row", "length", (F.col("ahead") + F.row_number().over(
             Window.partitionBy("length", "group").orderBy("row")) - 1).alias("rank"))
     slots = np.array(sorted(plan_slots(counts, capacity)), np.int64).reshape(-1, 5)
