@@ -39,7 +39,7 @@ def test_equals_comparing_all_pairs(spark, seed, letters, count, block):
 
 
 def test_words_of_whole_texts(documents, odd_rows):
-    rows = [*odd_rows, (8, "Harbour harbour HARBOUR harbor Éclair éclair short x" * 5), (9, "harbor-harbour1harbour"),
+    rows = [*odd_rows, (8, "Harbour harbour HARBOUR harbor Éclair éclair short x " * 5), (9, "harbor-harbour1harbour"),
             (10, "harbour " * 40)]
     counts = Counter({"harbour": 15 + 2 + 40, "harbor": 6})
     found = {r.word: tuple(r) for r in spelling.spelling_variants(documents(rows)).collect()}
