@@ -17,9 +17,12 @@ Publishing moves staged files into place under names derived from the staging fo
 skipping names already present, so a rerun after a stop at any point publishes every
 row exactly once.
 
-If classifying breaks, the feeds are loaded one by one, and the batches of the feed that
-breaks again one by one.  The batch that breaks alone has published nothing; it is recorded
-as failed, and the run stops.
+If classifying breaks, half of the batches are tried, then half of what is left, until one batch
+breaks alone.  It has published nothing; it is recorded as failed, and the run stops.  Batches
+before it are loaded.
+
+The staged frames stay as the log of all loaded records, from which batches can be taken back and
+earlier states of a table read (see :mod:`feedgate.plans.corrections`).
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from pyspark.sql import types as T
 
 from feedgate.operators import conform
 from feedgate.operators import validate as validate_ops
+from feedgate.plans.months import months_staged, replace_months, stage_months, write_sized
 from feedgate.plans.scope import FeedScope
 from feedgate.sources import fs
 from feedgate.sources.catalog import QUARANTINE_SCHEMA, FeedContract
@@ -58,7 +62,8 @@ LEDGER_SCHEMA = T.StructType([
 COUNT_COLUMNS = ["raw_rows", "invalid", "dup_in_batch", "key_exists", "inserted", "updated"]
 REJECTS = ("invalid", "dup_in_batch", "key_exists")
 
-# Classified records of a load.  ``row`` holds a stored record's cells in contract order.
+# Classified records of a load.  ``row`` holds the cells in contract order of each record that won its
+# batch's key, whether it was stored or not.
 STAGED_SCHEMA = (
     "batch_uid bigint, batch_id string, file_uid bigint, line_no int, file_name string, key array<string>,"
     " outcome string, outcome_reason string, stored boolean, load_order int, failed_name string,"
@@ -92,6 +97,10 @@ class LoadTarget:
     def staging(self) -> str:
         return f"{self.root}/_staging"
 
+    @property
+    def corrections(self) -> str:
+        return f"{self.root}/_corrections"
+
 
 def read_ledger(spark: SparkSession, target: LoadTarget) -> DataFrame:
     if not fs.list_dir(spark, target.ledger):
@@ -143,6 +152,61 @@ def stored_key(contract: FeedContract) -> F.Column:
     return F.array(*parts)
 
 
+def typed_rows(contract: FeedContract, records: DataFrame) -> DataFrame:
+    """Logged records as rows of the feed's stored table."""
+    return records.select(
+        "ingestionheader", *conform.typed_columns(contract, lambda position: F.get("row", F.lit(position - 1))),
+        "process_month")
+
+
+def stage_rows(spark: SparkSession, target: LoadTarget, contract: FeedContract, keys: DataFrame, new_rows: DataFrame,
+               folder: str, restamped: str | None = None) -> None:
+    """Stage the months of a stored table that change when ``new_rows`` replace all rows with ``keys``.
+
+    ``restamped`` moves every row of the table into that month.
+    """
+    prior, contents = read_stored(spark, target, contract), new_rows
+    months = {r[0] for r in new_rows.select("process_month").distinct().collect()}
+    if prior is not None:
+        keyed = prior.withColumn("key", stored_key(contract))
+        lost = keyed if restamped else keyed.join(keys, "key", "left_semi")
+        months |= {r[0] for r in lost.select("process_month").distinct().collect()}
+        kept = keyed.filter(F.col("process_month").isin(*months)).join(keys, "key", "left_anti")
+        contents = kept.select(*new_rows.columns).unionByName(new_rows)
+    if restamped:
+        contents = contents.withColumn("process_month", F.lit(restamped))
+    stage_months(contents, months, folder, target.max_records_per_file)
+
+
+def reject_rows(records: DataFrame) -> DataFrame:
+    """Logged rejects as rows of the quarantine table."""
+    return records.select(
+        F.struct(F.col("ingestionheader.sourceFileLocation").alias("sourceFileLocation"),
+                 F.col("ingestionheader.ingestionTime").alias("ingestionTime"),
+                 F.col("outcome_reason").alias("failedReason"),
+                 F.col("feed").alias("tableName")).alias("ingestionheader"),
+        "payload", "process_month")
+
+
+def finish_corrections(spark: SparkSession, target: LoadTarget) -> None:
+    """Apply corrections that were staged whole but not finished, oldest first."""
+    for folder in sorted(entry.path for entry in fs.list_dir(spark, target.corrections)):
+        if fs.exists(spark, f"{folder}/_READY") and not fs.exists(spark, f"{folder}/_FINISHED"):
+            apply_correction(spark, target, folder)
+
+
+def apply_correction(spark: SparkSession, target: LoadTarget, folder: str) -> None:
+    """Replace the staged months of tables and quarantine, then record the batches concerned."""
+    for table in fs.list_dir(spark, f"{folder}/tables"):
+        replace_months(spark, target.table(table.name), table.path)
+    if months_staged(spark, f"{folder}/quarantine"):
+        replace_months(spark, target.quarantine, f"{folder}/quarantine")
+    rows = spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/ledger")
+    if rows.join(read_ledger(spark, target), ["batch_uid", "run_seq"], "left_semi").isEmpty():
+        rows.coalesce(1).write.mode("append").parquet(target.ledger)
+    fs.write_text(spark, f"{folder}/_FINISHED", "", overwrite=True)
+
+
 def _publish_files(spark: SparkSession, staged_out: str, dest: str, prefix: str) -> int:
     """Move written partition files into ``dest`` under deterministic names; skip existing."""
     moved = 0
@@ -161,19 +225,6 @@ def _publish_files(spark: SparkSession, staged_out: str, dest: str, prefix: str)
     return moved
 
 
-def _write_sized(df: DataFrame, path: str, max_records: int, mode: str = "overwrite",
-                 dynamic: bool = False) -> None:
-    """Write month partitions with at most ``max_records`` rows per file.
-
-    ``rebalance`` lets AQE spread a hot month over several tasks instead of one.
-    """
-    writer = (df.hint("rebalance", "process_month").write.mode(mode)
-              .option("maxRecordsPerFile", max_records).partitionBy("process_month"))
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.orc(path)
-
-
 class Loader:
     """Loads pending batches of feed tables into a :class:`LoadTarget`."""
 
@@ -188,6 +239,10 @@ class Loader:
         self.run_seq = 0
         self.halt_after: str | None = None  # stop a run after a step, to exercise restarts
 
+    def scope(self) -> FeedScope:
+        self.contracts = self.contracts or FeedScope(self.tables)
+        return self.contracts
+
     # -- pending batches ---------------------------------------------------------------
     def pending(self, feeds: list[str] | None, cutoff: str | None, ledger: DataFrame,
                 batches: DataFrame | None = None,
@@ -197,7 +252,7 @@ class Loader:
         else:
             ready = ready_batches(self.tables.deliveries, feeds, cutoff).drop("read_order")
         latest = latest_states(ledger)
-        done = latest.filter(F.col("state").isin("processed", "failed")).select("batch_uid")
+        done = latest.filter(F.col("state") != "reset").select("batch_uid")
         reset = latest.filter(F.col("state") == "reset").select("batch_uid")
         resets = self.tables.deliveries.join(reset, "batch_uid").filter(
             F.col("batch_id").isNotNull())
@@ -216,9 +271,10 @@ class Loader:
         ``batches`` (batch_uid, feed, dir_name, batch_id, delivered_at) replaces the ready
         batches of the deliveries; ``order_by`` sets the load order within each feed.
         """
-        self.contracts = scope = self.contracts or FeedScope(self.tables)
+        scope = self.scope()
         catalog = scope.catalog  # contract checks happen here, before any data is read
         listed = feeds if feeds is not None else catalog.feed_order
+        finish_corrections(self.spark, self.target)
         ledger = read_ledger(self.spark, self.target)
         self.run_seq = (ledger.agg(F.max("run_seq")).first()[0] or 0) + 1
         pending = self.pending(listed, cutoff, ledger, batches, order_by)
@@ -250,28 +306,32 @@ class Loader:
     # -- one load ----------------------------------------------------------------------
     def _load(self, base: FeedScope, feeds: list[str], batches: DataFrame,
               load_time: int) -> tuple[list[DataFrame], tuple[str, int, str, str] | None]:
-        """The ledger rows of the loaded batches, and the batch at which loading broke, if any."""
-        if batches.isEmpty():
-            return [], None
-        try:
-            folder = self._stage(base, feeds, batches, load_time)
-        except Exception as cause:
-            single = batches.orderBy("read_order").select("feed", "batch_uid", "batch_id", "dir_name").collect()
-            if len(single) == 1:
-                warnings.warn(f"{single[0]['feed']}/{single[0]['dir_name']} failed to load: {cause}", stacklevel=2)
-                return [], tuple(single[0])
-        else:
-            return [self._publish(base, folder)], None
-        if len(feeds) > 1:
-            parts = [([feed], F.col("feed") == feed) for feed in feeds]
-        else:
-            parts = [(feeds, F.col("batch_uid") == batch["batch_uid"]) for batch in single]
+        """The ledger rows of the loaded batches, and the batch at which loading broke, if any.
+
+        The feeds load in the order given.  After a break half of the range that broke is tried, so the
+        batch at fault is found in few attempts; if the fault was gone by then, loading goes on.
+        """
+        place = F.array_position(F.array(*map(F.lit, feeds)), F.col("feed"))
+        count, first, broken_to = batches.count(), 1, None
         rows: list[DataFrame] = []
-        for names, part in parts:
-            found, broken = self._load(base, names, batches.filter(part), load_time)
-            rows.extend(found)
-            if broken is not None:
-                return rows, broken
+        while first <= count:
+            last = count if broken_to is None else first + max(1, (broken_to - first + 1) // 2) - 1
+            part = batches
+            if last - first + 1 < count:
+                turn = F.row_number().over(Window.orderBy(place, "read_order"))
+                part = batches.withColumn("turn", turn).where(F.col("turn").between(first, last)).drop("turn")
+            try:
+                folder = self.stage(base, feeds, part, load_time)
+            except Exception as cause:
+                if first < last:
+                    broken_to = last
+                    continue
+                batch = part.select("feed", "batch_uid", "batch_id", "dir_name").first()
+                warnings.warn(f"{batch['feed']}/{batch['dir_name']} failed to load: {cause}", stacklevel=2)
+                return rows, tuple(batch)
+            rows.append(self._publish(base, folder))
+            first = last + 1
+            broken_to = None if broken_to is None or first > broken_to else broken_to
         return rows, None
 
     def _open_loads(self) -> list[str]:
@@ -286,13 +346,13 @@ class Loader:
         name = staged_dir.rsplit("/", 1)[1]
         batches = spark.read.parquet(f"{staged_dir}/batches")
         staged = read_staged(spark, staged_dir)
-        self._halt("staged")
+        self.halt("staged")
         self._publish_quarantine(staged, staged_dir, name)
-        self._halt("quarantine")
+        self.halt("quarantine")
         for row in batches.select("feed").distinct().orderBy("feed").collect():
             self._publish_table(base.catalog.contracts[row["feed"]], staged.filter(F.col("feed") == row["feed"]),
                                 f"{staged_dir}/tables/{row['feed']}", name)
-        self._halt("table")
+        self.halt("table")
         counts = staged.groupBy("batch_uid").agg(
             F.count(F.lit(1)).alias("raw_rows"),
             *[F.count_if(F.col("outcome") == o).alias(o)
@@ -305,14 +365,15 @@ class Loader:
         recorded = read_ledger(spark, target).where(F.col("run_seq") >= int(name.split("-")[0]))
         if recorded.join(batches.select("batch_uid"), "batch_uid", "left_semi").isEmpty():
             rows.coalesce(1).write.mode("append").parquet(target.ledger)
-        self._halt("ledger")
+        self.halt("ledger")
         self._mark(rows, "_PROCESSED")
         fs.write_text(spark, f"{staged_dir}/_FINISHED", "", overwrite=True)
         return rows
 
-    def _stage(self, base: FeedScope, feeds: list[str], batches: DataFrame, load_time: int) -> str:
+    def stage(self, base: FeedScope, feeds: list[str], batches: DataFrame, load_time: int,
+               root: str | None = None) -> str:
         """Classify the batches of ``feeds`` into a new staging folder, and return its path."""
-        staged_dir = f"{self.target.staging}/{self.run_seq:08d}-{uuid.uuid4().hex[:8]}"
+        staged_dir = f"{root or self.target.staging}/{self.run_seq:08d}-{uuid.uuid4().hex[:8]}"
         batches.write.parquet(f"{staged_dir}/batches")
         batches = self.spark.read.parquet(f"{staged_dir}/batches")
         scope = FeedScope(self.tables, batches_override=batches, load_time=load_time)
@@ -330,7 +391,7 @@ class Loader:
             "process_month": process_month(F.col("batch_id")),
             "ingestionheader": scope.lineage(),
             "payload": F.when(rejected, validate_ops.payload(scope.typed_formats, F.col("valid"))),
-            "row": F.when(F.col("stored"), conform.cells_in_contract_order())})
+            "row": F.when(F.col("survivor"), conform.cells_in_contract_order())})
         out = classified.select(*[F.col(f.name).cast(f.dataType) for f in T.StructType.fromDDL(STAGED_SCHEMA)])
         out.write.partitionBy("feed").parquet(f"{staged_dir}/classified")
         return staged_dir
@@ -338,77 +399,35 @@ class Loader:
     def _publish_quarantine(self, staged: DataFrame, staged_dir: str, prefix: str) -> None:
         out_dir = f"{staged_dir}/quarantine_out"
         if not fs.exists(self.spark, f"{out_dir}/_SUCCESS"):
-            rejects = staged.filter(F.col("outcome").isin(*REJECTS)).select(
-                F.struct(F.col("ingestionheader.sourceFileLocation").alias("sourceFileLocation"),
-                         F.col("ingestionheader.ingestionTime").alias("ingestionTime"),
-                         F.col("outcome_reason").alias("failedReason"),
-                         F.col("feed").alias("tableName")).alias("ingestionheader"),
-                "payload", "process_month")
-            _write_sized(rejects, out_dir, self.target.max_records_per_file)
+            rejects = reject_rows(staged.filter(F.col("outcome").isin(*REJECTS)))
+            write_sized(rejects, out_dir, self.target.max_records_per_file)
         _publish_files(self.spark, out_dir, self.target.quarantine, prefix)
 
     def _publish_table(self, contract: FeedContract, staged: DataFrame, staged_dir: str,
                        tag: str) -> None:
         """Publish one feed's stored records; ``staged_dir`` is the feed's part of the staging folder."""
         spark, target = self.spark, self.target
-        cols = ["ingestionheader"] + [c.out_name for c in contract.output_columns] + ["process_month"]
-        new_rows = staged.filter("stored").select(
-            "ingestionheader", *conform.typed_columns(contract, lambda position: F.get("row", F.lit(position - 1))),
-            "process_month")
+        new_rows = typed_rows(contract, staged.filter("stored"))
         table = target.table(contract.feed)
         if not contract.upsert:
             out_dir = f"{staged_dir}/table_out"
             if not fs.exists(spark, f"{out_dir}/_SUCCESS"):
-                _write_sized(new_rows, out_dir, target.max_records_per_file)
+                write_sized(new_rows, out_dir, target.max_records_per_file)
             _publish_files(spark, out_dir, table, f"{contract.feed}-{tag}")
             return
-        self._publish_upsert(contract, staged, new_rows, staged_dir, cols)
+        self._publish_upsert(contract, staged, new_rows, staged_dir)
 
     def _publish_upsert(self, contract: FeedContract, staged: DataFrame, new_rows: DataFrame,
-                        staged_dir: str, cols: list[str]) -> None:
+                        staged_dir: str) -> None:
         """Rewrite only the months that gain or lose rows, from staged contents."""
-        spark, target = self.spark, self.target
-        table = target.table(contract.feed)
-        months_dir = f"{staged_dir}/months_out"
-        done_marker = f"{staged_dir}/_MONTHS_REPLACED"
-        if fs.exists(spark, done_marker):
-            return
-        last = staged.filter("stored").agg(F.max_by("process_month", "load_order")).first()[0]
-        if last is None:  # nothing replaces a stored row
-            fs.write_text(spark, done_marker, "", overwrite=True)
-            return
-        new_keys = staged.filter("stored").select("key").distinct()
-        if not fs.exists(spark, f"{months_dir}/_SUCCESS"):
-            prior = read_stored(spark, target, contract)
-            merged, touched = new_rows, []
-            if prior is not None:
-                prior = prior.withColumn("key", stored_key(contract))
-                if not self.restamp:
-                    replaced = prior.join(new_keys, "key", "left_semi")
-                    touched = sorted({r[0] for r in replaced.select("process_month").distinct().collect()}
-                                     | {r[0] for r in new_rows.select("process_month").distinct().collect()})
-                    prior = prior.filter(F.col("process_month").isin(*touched))
-                merged = prior.join(new_keys, "key", "left_anti").select(*cols).unionByName(new_rows)
+        if not months_staged(self.spark, staged_dir):
+            keys, restamped = staged.filter("stored").select("key").distinct(), None
             if self.restamp:
-                merged = merged.withColumn("process_month", F.lit(last))
-            # The list comes first: complete months are never without it.
-            fs.write_text(spark, f"{staged_dir}/touched_months", "\n".join(touched), overwrite=True)
-            _write_sized(merged.select(*cols), months_dir, target.max_records_per_file)
-        staged_months = spark.read.schema(contract.stored_schema()).orc(months_dir)
-        _write_sized(staged_months, table, target.max_records_per_file, mode="overwrite",
-                     dynamic=not self.restamp)
-        if not self.restamp:
-            present = {p.name for p in fs.glob(spark, f"{months_dir}/process_month=*")}
-            for month in fs.read_text(spark, f"{staged_dir}/touched_months").split("\n"):
-                name = f"process_month={month}"
-                if month and name not in present and fs.exists(spark, f"{table}/{name}"):
-                    # The month lost all its rows: its files leave the table for the staging area.
-                    fs.mkdirs(spark, f"{staged_dir}/emptied")
-                    if not fs.rename(spark, f"{table}/{name}", f"{staged_dir}/emptied/{name}"):
-                        raise OSError(f"could not take {name} out of {table}")
-        fs.write_text(spark, done_marker, "", overwrite=True)
-
-    def _halt(self, step: str) -> None:
+                restamped = staged.filter("stored").agg(F.max_by("process_month", "load_order")).first()[0]
+            stage_rows(self.spark, self.target, contract, keys, new_rows, staged_dir, restamped)
+        replace_months(self.spark, self.target.table(contract.feed), staged_dir)
+
+    def halt(self, step: str) -> None:
         if self.halt_after == step:
             raise LoadInterrupted(step)
 

@@ -15,12 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.plans.corrections import read_quarantine
 from feedgate.plans.loader import (COUNT_COLUMNS, STAGED_SCHEMA, LoadInterrupted, Loader, LoadTarget,
                                    latest_states, read_ledger, read_staged, read_stored, reset_failed)
 from feedgate.plans.scope import FeedScope
 from feedgate.session import new_work_dir
 from feedgate.sources import fs
-from feedgate.sources.catalog import QUARANTINE_SCHEMA
 from feedgate.sources.tables import FeedTables, read_feed_tables, ready_batches
 
 
@@ -163,12 +163,6 @@ def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.col("outcome_reason").alias("failedReason"), "process_month", "payload")
 
 
-def read_quarantine(spark: SparkSession, target: LoadTarget) -> DataFrame:
-    if not fs.glob(spark, f"{target.quarantine}/process_month=*/*.orc"):
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.schema(QUARANTINE_SCHEMA).orc(target.quarantine)
-
-
 def output_file_sizing(spark: SparkSession, tables_dir: str, max_records: int = 1_000_000) -> DataFrame:
     """Rows and files per (table, month) after all loads, files bounded by ``max_records``."""
     tables = read_feed_tables(spark, tables_dir)

@@ -75,7 +75,7 @@ def test_upsert_into_an_existing_table(spark, tmp_path, restamp):
 def test_broken_batch_fails_alone_and_loads_after_a_reset(spark, tmp_path, monkeypatch):
     tables = feed_tables(spark, FIRST | LATER | {"2024030100": [("9", "z")]})
     loader = Loader(spark, tables, LoadTarget(str(tmp_path / "out")))
-    stage = Loader._stage
+    stage = Loader.stage
 
     def breaking(self, base, feeds, batches, load_time):
         if batches.where("batch_id = '2024020100'").count():
@@ -84,7 +84,7 @@ def test_broken_batch_fails_alone_and_loads_after_a_reset(spark, tmp_path, monke
 
     states = lambda: {r.batch_id: r.state for r in latest_states(read_ledger(spark, loader.target)).collect()}
     with monkeypatch.context() as patch:
-        patch.setattr(Loader, "_stage", breaking)
+        patch.setattr(Loader, "stage", breaking)
         with pytest.warns(UserWarning, match="made-up fault"):
             loader.run()
         assert states() == {"2024010100": "processed", "2024020100": "failed"}
