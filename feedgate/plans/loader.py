@@ -229,12 +229,15 @@ class Loader:
     """Loads pending batches of feed tables into a :class:`LoadTarget`."""
 
     def __init__(self, spark: SparkSession, tables: FeedTables, target: LoadTarget,
-                 restamp: bool = False, marker_root: str | None = None):
+                 restamp: bool = False, marker_root: str | None = None, batches_a_load: int | None = None):
         self.spark = spark
         self.tables = tables
         self.target = target
         self.restamp = restamp
-        self.marker_root = marker_root  # batch folders whose markers are renamed
+        # Batch folders whose markers are renamed; feeds held as tables get marks beside the stored tables.
+        self.marker_root = marker_root or f"{target.root}/_marks"
+        # Batches that are published together; 1 writes the tables' state after every single batch.
+        self.batches_a_load = batches_a_load
         self.contracts: FeedScope | None = None  # resolved by the first run and kept for later ones
         self.run_seq = 0
         self.halt_after: str | None = None  # stop a run after a step, to exercise restarts
@@ -315,7 +318,9 @@ class Loader:
         count, first, broken_to = batches.count(), 1, None
         rows: list[DataFrame] = []
         while first <= count:
-            last = count if broken_to is None else first + max(1, (broken_to - first + 1) // 2) - 1
+            last = min(count, first + (self.batches_a_load or count) - 1)
+            if broken_to is not None:
+                last = first + max(1, (broken_to - first + 1) // 2) - 1
             part = batches
             if last - first + 1 < count:
                 turn = F.row_number().over(Window.orderBy(place, "read_order"))
@@ -433,16 +438,15 @@ class Loader:
 
     # -- markers -------------------------------------------------------------------------
     def _mark(self, ledger_rows: DataFrame, marker: str) -> None:
-        """Rename each batch folder's ``_SUCCESS`` file; only that file's name changes."""
-        if self.marker_root is None:
-            return
+        """Show each batch's state in its folder: only the name of its marker file changes."""
         for r in ledger_rows.select("feed", "dir_name").collect():
             folder = f"{self.marker_root}/{r['feed']}/{r['dir_name']}"
-            source, target = f"{folder}/_SUCCESS", f"{folder}/{marker}"
-            if fs.exists(self.spark, target) and not fs.exists(self.spark, source):
-                continue
-            if not fs.rename(self.spark, source, target):
-                raise OSError(f"could not rename {source} to {target}")
+            found = [name for name in ("_SUCCESS", "_ERROR") if name != marker and fs.exists(self.spark, f"{folder}/{name}")]
+            if found:
+                if not fs.rename(self.spark, f"{folder}/{found[0]}", f"{folder}/{marker}"):
+                    raise OSError(f"could not rename {folder}/{found[0]} to {marker}")
+            elif not fs.exists(self.spark, f"{folder}/{marker}"):
+                fs.write_text(self.spark, f"{folder}/{marker}", "")
 
 
 def quarantine_schema() -> T.StructType:

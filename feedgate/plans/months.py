@@ -24,8 +24,12 @@ def write_sized(df: DataFrame, path: str, max_records: int) -> None:
 
 def stage_months(contents: DataFrame, months: set[str], folder: str, max_records: int) -> None:
     """Write the whole new contents of ``months`` to a staging folder; months without rows will vanish."""
-    spark = contents.sparkSession
     write_sized(contents, f"{folder}/new", max_records)
+    plan_months(contents.sparkSession, months, folder)
+
+
+def plan_months(spark: SparkSession, months: set[str], folder: str) -> None:
+    """Note which of ``months`` were staged under ``new`` with rows; the others will vanish."""
     filled = [entry.name for entry in fs.glob(spark, f"{folder}/new/process_month=*")]
     emptied = {f"process_month={month}" for month in months} - set(filled)
     # The plan comes last: where it exists, the contents are complete.
