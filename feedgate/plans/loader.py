@@ -30,6 +30,8 @@ from __future__ import annotations
 import time
 import uuid
 import warnings
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -60,6 +62,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("updated", T.LongType()),
 ])
 COUNT_COLUMNS = ["raw_rows", "invalid", "dup_in_batch", "key_exists", "inserted", "updated"]
+FEEDS_AT_ONCE = 4
 REJECTS = ("invalid", "dup_in_batch", "key_exists")
 
 # Classified records of a load.  ``row`` holds the cells in contract order of each record that won its
@@ -178,6 +181,12 @@ def stage_rows(spark: SparkSession, target: LoadTarget, contract: FeedContract,
     stage_months(contents, months, folder, target.max_records_per_file)
 
 
+def each_feed(feeds: list[str], work: Callable[[str], None]) -> None:
+    """Do the work of several feeds side by side: their tables are apart, and most of their jobs are small."""
+    with ThreadPoolExecutor(FEEDS_AT_ONCE) as pool:
+        list(pool.map(work, sorted(feeds)))
+
+
 def reject_rows(records: DataFrame) -> DataFrame:
     """Logged rejects as rows of the quarantine table."""
     return records.select(
@@ -354,9 +363,8 @@ class Loader:
         self.halt("staged")
         self._publish_quarantine(staged, staged_dir, name)
         self.halt("quarantine")
-        for row in batches.select("feed").distinct().orderBy("feed").collect():
-            self._publish_table(base.catalog.contracts[row["feed"]], staged.filter(F.col("feed") == row["feed"]),
-                                f"{staged_dir}/tables/{row['feed']}", name)
+        each_feed([row["feed"] for row in batches.select("feed").distinct().collect()], lambda feed: self._publish_table(
+            base.catalog.contracts[feed], staged.filter(F.col("feed") == feed), f"{staged_dir}/tables/{feed}", name))
         self.halt("table")
         counts = staged.groupBy("batch_uid").agg(
             F.count(F.lit(1)).alias("raw_rows"),
