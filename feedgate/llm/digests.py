@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from feedgate.llm.storage import read_table, stage
 
@@ -107,22 +108,20 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
             done.append((before[0], *[None] * 6, place, False, before[1]))
             yield batch_of(done)
 
-    key_type = pa.from_numpy_dtype(np.int64) if slim.schema["key"].dataType.simpleString() in ("bigint",) else None
-    kinds = [key_type, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(),
+    kinds = [to_arrow_type(slim.schema["key"].dataType), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(),
              pa.int32(), pa.bool_(), pa.string()]
     order = [F.col("key").desc_nulls_last(), F.col("text").desc()]
     found = stage(slim.repartitionByRange(order[0]).sortWithinPartitions(*order)
                   .mapInArrow(run, f"{fields}, place int, is_head boolean, edge_text string"), "digests")
 
-    # One head and one tail for each range: the tail's next text is the head of a later range.
-    edges = found.where("place is not null")
-    along = Window.orderBy("place", F.col("is_head").desc())
-    head = F.when(F.col("is_head"), F.col("edge_text"))
-    following = F.first(head, ignorenulls=True)
-    tails = (edges.withColumn("following", F.coalesce(
-                 following.over(along.rowsBetween(1, Window.unboundedFollowing)),
-                 following.over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-             .where("not is_head").select("key", "edge_text", "following"))
+    # One head and one tail for each range: the tail's next text is the head of the next range that has
+    # rows.  Only the ranges' numbers are put in order together; texts meet in a join.
+    heads, tails = found.where("is_head"), found.where("not is_head")
+    following = F.coalesce(F.lead("place").over(Window.orderBy("place")), F.min("place").over(Window.partitionBy()))
+    places = heads.select("place", following.alias("next_place"))
+    tails = tails.select("place", "key", "edge_text").join(places, "place").join(
+        heads.select(F.col("place").alias("next_place"), F.col("edge_text").alias("following")), "next_place").select(
+        "key", "edge_text", "following")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

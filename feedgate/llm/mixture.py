@@ -156,7 +156,11 @@ def documents_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def take_mixture(docs: DataFrame, sources: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that the mix takes, with all columns and ``taken_words``, repeats counted."""
+    """The documents that the mix takes, with all columns and ``taken_words``, repeats counted.
+
+    A column of that name from an earlier mix is replaced.
+    """
+    docs = docs.drop("taken_words")
     mixed = (mix_sources(docs, sources, key, text).where("taken > 0")
              .groupBy(F.col("key").alias("mixed_key"), F.col("text_hash").alias("mixed_hash"))
              .agg(F.max("taken").alias("taken_words")))

@@ -1,6 +1,7 @@
 """Scans texts for secrets, and removes false positives with a random forest.
 
-Any word with a digit or an assignment may be a secret.  The forest judges each candidate by
+Any longer word with a digit or an assignment may be a secret, and so may any word that follows
+the name of a credential, as in ``password: ...``.  The forest judges each candidate by
 its length, its changes between kinds of characters, how much of it dictionary words cover,
 its path and its neighbouring words.  It is trained on labelled findings.  All steps are
 DataFrame operations.
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from feedgate.llm.storage import stage
 
 LEAST_LENGTH = 8
+# A word that ends so announces a credential: the next word is a candidate, whatever it looks like.
+ANNOUNCES = r"(?i)(password|passwd|passphrase|pwd|secret|token|api[_-]?key|credential)s?[\"']?[:=]+$"
 _WRAPPING = "\"'`,;:.()[]{}<>"
 # Where the kind of character changes, between lower case, upper case, digits and the rest.
 _CHANGES = ("(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
@@ -31,15 +34,17 @@ def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """One row per candidate: ``key``, ``at`` (its word's number), ``value`` and its context.
 
     ``name`` is what the value is assigned to within the word; ``before``, ``second_before``
-    and ``after`` are the neighbouring words.  Null and empty texts have no candidates.
+    and ``after`` are the neighbouring words.  Null and empty texts have no candidates, an empty
+    table gives none, repeated rows give theirs each, and other columns play no part.
     """
     word_at = lambda k: F.coalesce(F.try_element_at("words", k), F.lit(""))
-    likely = lambda word: (F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]|[^=]=[^=]")
+    likely = lambda word: (F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]|[^=]=[^=]|[^:]:[^:/]")
+    announced = lambda k: (k > 1) & F.element_at("words", F.greatest(k - 1, F.lit(1))).rlike(ANNOUNCES)
     found = (docs.select(F.col(key).alias("key"), F.col(path).cast("string").alias("path") if path else F.lit("").alias("path"),
                          F.split(F.trim(text), r"\s+").alias("words"))
-             .where(F.exists("words", likely))
+             .where(F.exists("words", lambda word: likely(word) | word.rlike(ANNOUNCES)))
              .withColumn("at", F.explode(F.filter(F.sequence(F.lit(1), F.size("words")),
-                                                  lambda k: likely(F.element_at("words", k)))))
+                                                  lambda k: likely(F.element_at("words", k)) | announced(k))))
              .withColumn("word", F.btrim(F.element_at("words", F.col("at")), F.lit(_WRAPPING))))
     assigned = r"^([A-Za-z_.\-]+)[=:]+(.+)$"
     clean = lambda word: F.lower(F.btrim(word, F.lit(_WRAPPING)))
@@ -84,13 +89,18 @@ def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def train_secret_filter(labelled: DataFrame, dictionary: DataFrame, label: str = "is_secret",
-                        max_rows: int = 20_000, trees: int = 40, depth: int = 8, seed: int = 7) -> PipelineModel:
-    """Fit the forest on at most about ``max_rows`` labelled findings, chosen by their hash."""
+                        max_rows: int = 20_000, trees: int = 40, depth: int = 8, seed: int = 7) -> PipelineModel | None:
+    """Fit the forest on at most about ``max_rows`` labelled findings, chosen by their hash.
+
+    Without any example of a secret there is nothing to learn, and the result is None.
+    """
     labelled = labelled.where(F.col(label).isNotNull())
     share = min(1.0, max_rows / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("value", "before", "key", "at"), F.lit(1_000_000)) < share * 1_000_000)
     rows = stage(with_features(chosen, dictionary).select(
         *NUMBERS, *WORDS, F.col(label).cast("double").alias("label")).orderBy(*NUMBERS, *WORDS), "findings")
+    if rows.where("label = 1").isEmpty():
+        return None
     return Pipeline(stages=[
         FeatureHasher(inputCols=WORDS, outputCol="context", numFeatures=256),
         VectorAssembler(inputCols=[*NUMBERS, "context"], outputCol="features"),
@@ -98,11 +108,16 @@ def train_secret_filter(labelled: DataFrame, dictionary: DataFrame, label: str =
     ]).fit(rows)
 
 
-def judge_candidates(candidates: DataFrame, dictionary: DataFrame, forest: PipelineModel,
+def judge_candidates(candidates: DataFrame, dictionary: DataFrame, forest: PipelineModel | None,
                      threshold: float = 0.5) -> DataFrame:
-    """The candidates with ``score`` (0 to 1) and ``is_secret``; values are masked."""
-    judged = forest.transform(with_features(candidates, dictionary))
-    score = F.try_element_at(vector_to_array("probability"), F.lit(2))
+    """The candidates with ``score`` (0 to 1) and ``is_secret``; values are masked.
+
+    Without a forest every candidate scores 0.
+    """
+    judged, score = with_features(candidates, dictionary), F.lit(0.0)
+    if forest is not None:
+        judged = forest.transform(judged)
+        score = F.try_element_at(vector_to_array("probability"), F.lit(2))
     return judged.select(
         "key", "at", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
         F.sha2("value", 256).alias("value_sha256"), "name", "before", "after",

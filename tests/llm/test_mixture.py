@@ -38,4 +38,6 @@ def test_odd_rows(documents, odd_rows):
     assert {r["size"] for r in rows if r.key in (1, 2, 3)} == {0}
     mixed = mixture.take_mixture(docs, F.array("source"))
     assert mixed.columns == [*docs.columns, "taken_words"] and mixed.where("taken_words = 0").count() == 0
+    again = mixture.take_mixture(mixed, F.array("source"))
+    assert again.columns == mixed.columns and again.count() > 0
     assert mixture.mix_sources(documents([]), F.array("source")).count() == 0

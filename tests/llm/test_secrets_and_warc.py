@@ -22,6 +22,24 @@ def test_secret_filter(spark, documents, odd_rows):
     assert odd.where("is_secret").count() == 0
 
 
+def test_words_after_a_credentials_name(documents):
+    # Made-up credentials.
+    texts = ["my password: CorrectHorse now", "Token= abc", "password:CorrectHorse", "a plain sentence: nothing here"]
+    found = secret_scan.find_candidates(documents(enumerate(texts))).collect()
+    assert sorted((r.key, r.value) for r in found) == [(0, "CorrectHorse"), (1, "abc"), (2, "CorrectHorse")]
+
+
+def test_no_labelled_findings(spark, documents):
+    dictionary = secret_scan.corpus_dictionary(documents([]))
+    found = secret_scan.find_candidates(documents([(1, "password=abc123456")]))
+    for labelled in (found.limit(0).withColumn("is_secret", F.lit(1)), found.withColumn("is_secret", F.lit(0))):
+        forest = secret_scan.train_secret_filter(labelled, dictionary)
+        assert forest is None
+    judged = secret_scan.judge_candidates(found, dictionary, forest).collect()
+    assert [(r.score, r.is_secret) for r in judged] == [(0.0, False)]
+    assert secret_scan.judge_candidates(found.limit(0), dictionary, forest).count() == 0
+
+
 def test_dictionary_counts_whole_texts(documents):
     words = secret_scan.corpus_dictionary(documents([(1, "Tree tree, at at"), (2, "tree"), (3, None)]), least_count=3)
     assert [r.entry for r in words.collect()] == ["tree"]

@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedgate.llm import decontamination, digests, token_counts
@@ -43,6 +44,11 @@ def test_digest_odd_rows(documents, odd_rows):
     assert digests.compare_with_next(documents(odd_rows)).count() == len(odd_rows)
     assert digests.compare_with_next(documents([])).count() == 0
     assert digests.compare_with_next(documents([(1, "alone")])).first().near_next == 1
+    for kind in ("int", "string", "date"):
+        keyed = documents([(None, "no id"), (None, "none")]).withColumn("doc_id", F.lit(None).cast(kind))
+        assert digests.compare_with_next(keyed).count() == 2
+    numbered = documents([(1, "one"), (2, "two")]).withColumn("doc_id", F.col("doc_id").cast("int"))
+    assert sorted(r.doc_id for r in digests.compare_with_next(numbered).collect()) == [1, 2]
 
 
 def test_token_counts_equal_the_tokenizers(documents, odd_rows):
