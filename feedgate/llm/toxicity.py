@@ -1,8 +1,8 @@
 """Toxicity scores from the compressed lengths that two zstandard dictionaries give.
 
 One dictionary is trained on what sets toxic texts apart, one on ordinary text.  Each window
-(a word) is compressed with both.  How much likelier a pair of lengths is in toxic texts is
-calibrated on labelled texts; a text scores as its most telling window.
+(a word) is compressed with both.  How much likelier both lengths are in toxic texts, for a window
+of that size, is calibrated on labelled texts; a text scores as its most telling window.
 
 Words are short beside the framing of a compressed block, so each byte is spread over three
 before compression.  A word that the dictionary holds then costs one match, while an unknown
@@ -44,7 +44,7 @@ def _encoded(window: str) -> bytes:
 
 
 class ToxicityModel:
-    """Two dictionaries, the evidence of each pair of lengths, and the score's calibration."""
+    """Two dictionaries, the evidence of each combination of lengths, and the score's calibration."""
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         self.dictionaries = toxic, ordinary
@@ -57,7 +57,7 @@ class ToxicityModel:
         return self.__dict__ | {"_measured": {}, "_compressors": []}
 
     def lengths(self, window: str) -> int:
-        """The compressed lengths of a window with both dictionaries, as one number."""
+        """A window's compressed lengths with both dictionaries and its own length, as one number."""
         known = self._measured.get(window)
         if known is None:
             if not self._compressors:
@@ -66,7 +66,8 @@ class ToxicityModel:
                 self._measured.clear()
             data = _encoded(window)
             toxic, ordinary = self._compressors
-            known = self._measured[window] = len(toxic.compress(data)) << 12 | len(ordinary.compress(data))
+            known = self._measured[window] = (
+                len(toxic.compress(data)) << 20 | len(ordinary.compress(data)) << 10 | len(data) // len(_SPREAD[0]))
         return known
 
     def strongest(self, text: str) -> float:
@@ -107,7 +108,10 @@ def _dictionary(words: list[str], size: int) -> bytes:
 
 def fit(texts: list[str], labels: list[int], toxic_bytes: int = 16384, ordinary_bytes: int = 16384,
         least_odds: float = 3.0, least_evidence: float = 20.0) -> ToxicityModel:
-    """Train both dictionaries, then calibrate pairs of lengths and the threshold."""
+    """Train both dictionaries, then calibrate combinations of lengths and the threshold.
+
+    A dictionary holds at most the given number of bytes, its most frequent words first of all.
+    """
     toxic = [text for text, label in zip(texts, labels) if label]
     ordinary = [text for text, label in zip(texts, labels) if not label]
     of_toxic, of_ordinary = _usage(toxic) & _contexts(toxic), _usage(ordinary)
