@@ -3,7 +3,6 @@
 import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -63,13 +62,12 @@ def test_token_counts_equal_the_tokenizers(documents, odd_rows):
         (n, len(t.encode())) for n, t in zip(expected, texts)]
 
 
-@pytest.mark.parametrize("items_a_pass", [1, 100])
-def test_benchmark_passages(spark, documents, odd_rows, items_a_pass):
+def test_benchmark_passages(spark, documents, odd_rows):
     long = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, long), (2, "Solo"), (3, "short item"), (4, None), (5, "..."), (1, long)],
                                   "item_id long, text string")
     docs = documents(odd_rows + [(20, f"x {long.upper()}! y"), (21, long[:40]), (22, "a short, item solo"), (23, "item short")])
-    found = {r.doc_id: r for r in decontamination.find_benchmark_passages(docs, items, items_a_pass=items_a_pass).collect()}
+    found = {r.doc_id: r for r in decontamination.find_benchmark_passages(docs, items).collect()}
     assert (found[20].n_words, found[20].spans, found[20]["items"]) == (14, [[1, 13]], ["1"])
     assert found[21].spans == [] and found[23].spans == [] and found[1].n_words == 0
     assert (found[22].spans, found[22]["items"]) == ([[1, 4]], ["2", "3"])
@@ -78,6 +76,28 @@ def test_benchmark_passages(spark, documents, odd_rows, items_a_pass):
     assert decontamination.find_benchmark_passages(docs, items.limit(0)).where("size(items) > 0").count() == 0
 
 
+def test_benchmark_passages_equal_a_search_of_every_place(spark, documents):
+    rng = random.Random(8)
+    signs = ["a", "B", "é", "7", "x1"]
+    text = lambda most: " ".join(rng.choice(signs) for _ in range(rng.randrange(most)))
+    texts, items = {k: text(120) for k in range(150)}, {k: text(9) for k in range(60)}
+    found = decontamination.find_benchmark_passages(
+        documents(texts.items()), spark.createDataFrame(list(items.items()), "item_id long, text string"), size=5).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        words, hit, names = texts[r.doc_id].lower().split(), set(), set()
+        for name, value in items.items():
+            wanted = value.lower().split()
+            n = min(5, len(wanted))
+            for window in ([wanted[k:k + n] for k in range(len(wanted) - n + 1)] if n else []):
+                for at in range(len(words) - n + 1):
+                    if words[at:at + n] == window:
+                        hit.update(range(at, at + n))
+                        names.add(str(name))
+        assert {k for first, behind in r.spans for k in range(first, behind)} == hit
+        assert r["items"] == sorted(names) and r.n_words == len(words)
+
+
 def test_short_texts_have_their_own_digests():
     cat, dog = digests.digest(b"cat"), digests.digest(b"dog")
     assert cat != dog and digests.likeness(cat, dog) < 1
