@@ -238,7 +238,8 @@ class Loader:
     """Loads pending batches of feed tables into a :class:`LoadTarget`."""
 
     def __init__(self, spark: SparkSession, tables: FeedTables, target: LoadTarget,
-                 restamp: bool = False, marker_root: str | None = None, batches_a_load: int | None = None):
+                 restamp: bool = False, marker_root: str | None = None, batches_a_load: int | None = None,
+                 read_due_only: bool = False):
         self.spark = spark
         self.tables = tables
         self.target = target
@@ -247,6 +248,8 @@ class Loader:
         self.marker_root = marker_root or f"{target.root}/_marks"
         # Batches that are published together; 1 writes the tables' state after every single batch.
         self.batches_a_load = batches_a_load
+        # Read only the files of the batches that load, for runs that take up few of many batches.
+        self.read_due_only = read_due_only
         self.contracts: FeedScope | None = None  # resolved by the first run and kept for later ones
         self.run_seq = 0
         self.halt_after: str | None = None  # stop a run after a step, to exercise restarts
@@ -389,7 +392,8 @@ class Loader:
         staged_dir = f"{root or self.target.staging}/{self.run_seq:08d}-{uuid.uuid4().hex[:8]}"
         batches.write.parquet(f"{staged_dir}/batches")
         batches = self.spark.read.parquet(f"{staged_dir}/batches")
-        scope = FeedScope(self.tables, batches_override=batches, load_time=load_time)
+        tables = self.tables.of_batches(batches) if self.read_due_only else self.tables
+        scope = FeedScope(tables, batches_override=batches, load_time=load_time)
         # The contract was resolved once for the run; reuse it instead of re-deriving it.
         scope.__dict__["contract"] = base.contract
         scope.__dict__["catalog"] = base.catalog

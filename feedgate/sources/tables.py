@@ -8,7 +8,7 @@ yields (see :mod:`feedgate.sources.csv_feed`), so every operator works on either
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,15 @@ class FeedTables:
     records: DataFrame
     root: str  # where the batch folders live; used for lineage paths
 
+    def of_batches(self, batches: DataFrame) -> "FeedTables":
+        """The same feeds with the files and records of a few batches only.
+
+        The file ids become a filter of the scan, which skips the parts of the table without them.
+        """
+        files = self.files.join(batches.select("batch_uid"), "batch_uid", "left_semi")
+        uids = [row["file_uid"] for row in files.select("file_uid").distinct().collect()]
+        return replace(self, files=files, records=self.records.where(F.col("file_uid").isin(uids)))
+
 
 def read_feed_tables(spark: SparkSession, tables_dir: str) -> FeedTables:
     def read(name: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from feedgate.operators.headers import header_faults
 from feedgate.plans.loader import LoadTarget
+from feedgate.sources import csv_feed
+from feedgate.sources.tables import read_feed_tables
 from feedgate.streaming.incremental import stream_folders
 
 CATALOG = ("entry int, feed string, upsert boolean, position int, header string, col_type string, is_pk boolean,"
@@ -34,6 +36,30 @@ def test_each_folder_loads_once_in_order_of_readiness(spark, tmp_path):
     assert load() == [*first, (3, "2024010300", 1, 1, 0)]
 
 
+def test_a_micro_batch_reads_its_own_folders_only(spark, tmp_path, monkeypatch):
+    read, scan = [], csv_feed.read_csv_batches
+
+    def watched(session, root, batches, compressed=False):
+        read.append(sorted(r.batch_id for r in batches.collect()))
+        return scan(session, root, batches, compressed)
+
+    monkeypatch.setattr(csv_feed, "read_csv_batches", watched)
+    for day in (1, 2, 3):
+        deliver(tmp_path / "in", f"202401010{day}", day * 1_000_000, f"{day},a")
+    loaded = stream_folders(spark, str(tmp_path / "in"), spark.createDataFrame(COLUMNS, CATALOG),
+                            LoadTarget(str(tmp_path / "out")), per_trigger=1)
+    assert read == [["2024010101"], ["2024010102"], ["2024010103"]]
+    assert [r.inserted for r in loaded.collect()] == [1, 1, 1]
+
+
+def test_records_of_few_batches_are_filtered_in_the_scan(spark, small_feeds, capsys):
+    tables = read_feed_tables(spark, small_feeds)
+    few = tables.of_batches(tables.deliveries.where("batch_uid in (2, 3)"))
+    assert {r.file_uid for r in few.records.collect()} == {r.file_uid for r in few.files.collect()} == {20, 30}
+    few.records.explain()
+    assert "PushedFilters: [In(file_uid, [20,30])]" in capsys.readouterr().out
+
+
 def test_header_faults(spark):
     headers = spark.createDataFrame(
         [(1, "wear", "b", ["Note", "Id"]), (2, "wear", "b", ["Id", "note", ""]), (3, "wear", "b", ["Id"])],
