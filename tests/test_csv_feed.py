@@ -2,6 +2,7 @@
 
 import pytest
 
+from feedgate.sources import fs
 from feedgate.sources.csv_feed import list_batches, read_csv_batches
 
 
@@ -47,3 +48,12 @@ def test_records_are_numbered_across_splits(spark, deliver):
 def test_delivery_time_is_the_markers(spark, deliver):
     row = list_batches(spark, deliver("a.CSV", "x\n")).first()
     assert row.marker == "_SUCCESS" and row.batch_id == "2024010100" and row.delivered_at is not None
+
+
+def test_a_file_call_looks_up_no_class(spark, tmp_path, monkeypatch):
+    fs.exists(spark, str(tmp_path))
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, *a, **k: sent.append(command) or send(command, *a, **k))
+    assert fs.exists(spark, str(tmp_path))
+    assert not [command for command in sent if command.startswith("r\nu\n")]  # the gateway's lookup by package
