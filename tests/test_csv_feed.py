@@ -75,3 +75,16 @@ def test_many_tasks_check_the_records_of_one_file(spark, small_feeds):
             spark.conf.set(name, value)
     assert len({row.task for row in found}) > 1
     assert {row.line_no for row in found if row.reason is None} == {1, 2}
+
+
+def test_markers_of_all_folders_are_found_without_listing_each(spark, deliver, monkeypatch):
+    feeds = ["gauge", "odd [a]{b}*"]
+    for feed in feeds:
+        for day in (1, 2, 3):
+            root = deliver("a.CSV", "x\n1\n", feed, f"process_date=202401010{day}")
+    listed, list_dir = [], fs.list_dir
+    monkeypatch.setattr(fs, "list_dir", lambda session, path: listed.append(path) or list_dir(session, path))
+    found = list_batches(spark, root).collect()
+    assert sorted((r.feed, r.batch_id, r.marker) for r in found) == [
+        (feed, f"202401010{day}", "_SUCCESS") for feed in feeds for day in (1, 2, 3)]
+    assert all(r.delivered_at for r in found) and len(listed) == 1 + len(feeds)
